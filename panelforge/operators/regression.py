@@ -7,34 +7,33 @@ How it runs
 -----------
 * The entity factor (counties, plants: many levels) is absorbed: every column
   is demeaned within its entity with one ``groupBy(entity).avg`` joined back.
-  By the Frisch-Waugh-Lovell theorem the slopes, the residuals and the
-  slope block of any sandwich covariance equal those of the full dummy model.
+  By the Frisch-Waugh-Lovell theorem the slopes, the residuals and the slope
+  block of any sandwich covariance equal those of the full dummy model.
 * The time factor (few levels) is expanded to 0/1 dummies, demeaned like the
   other columns; its first level is the baseline.
-* One aggregate over the demeaned rows gives the cross-product moments; the
-  driver receives a q x q matrix (q = time dummies + slopes), independent of
-  the number of rows, and solves it in term order, fixed effects first, so a
+* Cross-product moments of the demeaned columns come from ``cross_moments``
+  (map-side NumPy products per partition, summed by a small shuffle); the
+  driver receives q x q matrices (q = time dummies + slopes), independent of
+  the number of rows, and solves them in term order, fixed effects first, so a
   term collinear with earlier ones gets a null.
 * The rank counts the absorbed levels: ``k = entities + rank(demeaned terms)``.
-* A second pass computes residuals with the coefficients as literals and, in a
-  two-level aggregate (per entity, then overall), everything the robust
-  covariance and the Breusch-Pagan and RESET tests need.
-* Durbin-Watson orders the rows by a stacked key; each row's neighbours come
-  from equi-joins on a global position, so no window spans the whole table.
-  The exact null mean and variance of the statistic are built from traces that
-  reduce to q x q aggregates plus per-entity and per-boundary sums, so they
-  scale to thousands of entities (see ``durbin_watson``).
-
-The demeaned table is persisted while a fit is in use; call ``release()`` when
-done with a fit.
+* A residual pass (coefficients as literals) yields the HC1 meat and all the
+  moments the Breusch-Pagan and RESET tests need; per-entity sums for the
+  auxiliary regressions come from one ``groupBy(entity)``.
+* Durbin-Watson orders the rows by a stacked key.  Each row's neighbours come
+  from equi-joins on a global position (numbered per leading key, offset by a
+  window over one row per key), so no window spans the whole table.  The exact
+  null mean and variance use trace identities that reduce to q x q moments plus
+  per-entity and per-boundary sums, so they scale to many entities.
+
+The demeaned table is persisted while a fit is in use; ``release()`` drops it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
@@ -43,6 +42,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import distributions as dist
 from panelforge.operators.linalg import ordered_solve
+from panelforge.operators.moments import cross_moments
 from panelforge.operators.panel import all_present
 
 
@@ -74,44 +74,39 @@ class TermEstimate:
         return dist.t_two_sided(self.t_value(robust), self.n - self.k)
 
 
-def _sum_all(columns: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a + b, columns) if columns else F.lit(0.0)
-
-
-def _upper_pairs(q: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in range(q) for b in range(a, q)]
-
-
-def _matrix(row, prefix: str, q: int) -> np.ndarray:
-    m = np.zeros((q, q))
-    for a, b in _upper_pairs(q):
-        v = row[f"{prefix}_{a}_{b}"]
-        m[a, b] = m[b, a] = 0.0 if v is None else float(v)
-    return m
-
-
-def _vector(row, prefix: str, q: int) -> np.ndarray:
-    return np.array([0.0 if row[f"{prefix}_{a}"] is None else float(row[f"{prefix}_{a}"]) for a in range(q)])
-
-
-def _num(v) -> float:
-    return 0.0 if v is None else float(v)
-
-
 @dataclass
-class _Solution:
+class Solution:
+    """Least-squares solution of one fit: kept term positions, (Z~'Z~)^-1, coefficients."""
+
     kept: list[int]
     inverse: np.ndarray
     coefficients: np.ndarray
+    full: np.ndarray  # coefficient per term, 0 for dropped terms
     n: int
     entities: int
-    full: np.ndarray = field(default=None)  # coefficient per term, 0 for dropped
 
     @property
     def k(self) -> int:
         return self.entities + len(self.kept)
 
 
+def _linear(coefficients: np.ndarray, columns: Sequence[str]) -> Column:
+    total = F.lit(0.0)
+    for b, c in zip(coefficients, columns):
+        if b != 0.0:
+            total = total + F.lit(float(b)) * F.col(c)
+    return total
+
+
+def _num(v) -> float:
+    return 0.0 if v is None else float(v)
+
+
+def _nullable_struct(columns: Sequence[str], names: Sequence[str]) -> Column:
+    """A struct of ``columns`` with nullable fields, so keys from different sides compare."""
+    return F.struct(*[F.when(F.lit(True), F.col(c)).alias(n) for c, n in zip(columns, names)])
+
+
 class FixedEffectsFit:
     """Fit of one ``ModelSpec`` on ``panel`` with absorbed ``entity`` and dummy ``time`` effects."""
 
@@ -130,7 +125,7 @@ class FixedEffectsFit:
         self.levels = [r[0] for r in rows.select(time).distinct().orderBy(time).collect()]
         self.terms = [f"{time}{t}" for t in self.levels[1:]] + list(spec.regressors)
         self.q = len(self.terms)
-        self.fixed_terms = len(self.levels) - 1 if self.levels else 0
+        self.fixed_terms = max(len(self.levels) - 1, 0)
         z = [(F.col(time) == F.lit(t)).cast("double") for t in self.levels[1:]]
         z += [F.col(x).cast("double") for x in spec.regressors]
         base = rows.select(
@@ -139,12 +134,16 @@ class FixedEffectsFit:
             F.col(spec.response).cast("double").alias("_y"),
             *[c.alias(f"_z{j}") for j, c in enumerate(z)],
         )
-        means = base.groupBy(*self.entity).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.avg("_y").alias("_my"),
-            *[F.avg(f"_z{j}").alias(f"_mz{j}") for j in range(self.q)],
+        self.means = (
+            base.groupBy(*self.entity)
+            .agg(
+                F.count(F.lit(1)).alias("_n"),
+                F.avg("_y").alias("_my"),
+                *[F.avg(f"_z{j}").alias(f"_mz{j}") for j in range(self.q)],
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self.means = means.persist(StorageLevel.MEMORY_AND_DISK)
+        self.zt = [f"_zt{j}" for j in range(self.q)]
         self.demeaned = (
             base.join(self.means, self.entity)
             .select(
@@ -153,55 +152,44 @@ class FixedEffectsFit:
                 "_n",
                 "_y",
                 (F.col("_y") - F.col("_my")).alias("_yt"),
-                *[F.col(f"_z{j}") for j in range(self.q)],
-                *[(F.col(f"_z{j}") - F.col(f"_mz{j}")).alias(f"_zt{j}") for j in range(self.q)],
+                *[(F.col(f"_z{j}") - F.col(f"_mz{j}")).alias(self.zt[j]) for j in range(self.q)],
+                F.lit(1.0).alias("_one"),
+                (F.lit(1.0) / F.col("_n")).alias("_inv_n"),
             )
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self._solution: _Solution | None = None
-        self._diagnostics = None
-        self._moments = None
-
-    # ------------------------------------------------------------------ fitting
+        self._solution: Solution | None = None
+        self._moments: np.ndarray | None = None
+        self._diag: dict | None = None
 
     def release(self) -> None:
         """Drop the persisted tables of this fit."""
         self.demeaned.unpersist()
         self.means.unpersist()
 
-    def _moment_aggregates(self) -> list[Column]:
-        zt = [F.col(f"_zt{j}") for j in range(self.q)]
-        yt = F.col("_yt")
-        return (
-            [
-                F.count(F.lit(1)).alias("n"),
-                F.sum("_y").alias("sy"),
-                F.sum(F.col("_y") * F.col("_y")).alias("syy"),
-                F.sum(yt * yt).alias("ytyt"),
-            ]
-            + [F.sum(zt[a] * zt[b]).alias(f"zz_{a}_{b}") for a, b in _upper_pairs(self.q)]
-            + [F.sum(zt[a] * yt).alias(f"zy_{a}") for a in range(self.q)]
-        )
+    # ------------------------------------------------------------------ fitting
 
-    def _solve(self, row, entities: int) -> _Solution:
-        n = int(row["n"])
-        zz = _matrix(row, "zz", self.q)
-        zy = _vector(row, "zy", self.q)
-        s = ordered_solve(zz, zy)
-        full = np.zeros(self.q)
+    def _moment_columns(self) -> list[str]:
+        # Summing 1/n_g over an entity's rows gives 1, so the (_one, _inv_n)
+        # moment counts the entities of the rows aggregated.
+        return [*self.zt, "_yt", "_y", "_one", "_inv_n"]
+
+    def _solve(self, g: np.ndarray) -> Solution:
+        q = self.q
+        n = int(round(g[q + 2, q + 2]))
+        entities = int(round(g[q + 2, q + 3]))
+        s = ordered_solve(g[:q, :q], g[:q, q])
+        full = np.zeros(q)
         full[s.kept] = s.coefficients
-        return _Solution(s.kept, s.inverse, s.coefficients, n, entities, full)
+        return Solution(s.kept, s.inverse, s.coefficients, full, n, entities)
 
     @property
-    def solution(self) -> _Solution:
+    def solution(self) -> Solution:
         if self._solution is None:
-            row = self.demeaned.agg(*self._moment_aggregates()).first()
-            self._moments = row
-            entities = self.means.count()
-            if row["n"] == 0:
-                self._solution = _Solution([], np.zeros((0, 0)), np.zeros(0), 0, 0, np.zeros(self.q))
-            else:
-                self._solution = self._solve(row, entities)
+            found = cross_moments(self.demeaned, self._moment_columns()).get(())
+            g = found[0] if found else np.zeros((self.q + 4, self.q + 4))
+            self._moments = g
+            self._solution = self._solve(g)
         return self._solution
 
     @property
@@ -212,106 +200,121 @@ class FixedEffectsFit:
     def k(self) -> int:
         return self.solution.k
 
-    def residual_column(self, coefficients: np.ndarray | Column | None = None) -> Column:
+    def residual_column(self, coefficients: np.ndarray | None = None) -> Column:
         """``e = y~ - z~ b`` as a column expression with the coefficients as literals."""
         b = self.solution.full if coefficients is None else coefficients
-        if isinstance(b, Column):
-            return F.col("_yt") - _sum_all([b[j] * F.col(f"_zt{j}") for j in range(self.q)])
-        terms = [F.lit(float(b[j])) * F.col(f"_zt{j}") for j in range(self.q) if b[j] != 0.0]
-        return F.col("_yt") - _sum_all(terms)
+        return F.col("_yt") - _linear(b, self.zt)
+
+    def residual_table(self) -> DataFrame:
+        """Used rows with residual ``_e`` and the kept demeaned terms ``_k*``."""
+        kept = self.solution.kept
+        return self.demeaned.select(
+            *self.entity,
+            self.time,
+            "_n",
+            "_y",
+            self.residual_column().alias("_e"),
+            *[F.col(self.zt[j]).alias(f"_k{i}") for i, j in enumerate(kept)],
+            "_one",
+        )
 
     # -------------------------------------------------------------- diagnostics
 
-    def _diagnostic_row(self):
-        """One two-level aggregate: per entity, then overall."""
-        if self._diagnostics is not None:
-            return self._diagnostics
+    def _diagnostics(self) -> dict:
+        """Residual-pass moments: RSS, HC1 meat, Breusch-Pagan and RESET pieces."""
+        if self._diag is not None:
+            return self._diag
         sol = self.solution
-        kept = sol.kept
-        m = self._moments
+        g = self._moments
+        q = self.q
         n = max(sol.n, 1)
-        mean_f = _num(m["sy"]) / n
-        rss_guess = max(_num(m["ytyt"]) - float(sol.coefficients @ _vector(m, "zy", self.q)[kept]) if kept else _num(m["ytyt"]), 0.0)
-        var_f = max((_num(m["syy"]) - rss_guess) / n - mean_f * mean_f, 0.0)
+        r = len(sol.kept)
+        # Standardise the fitted value before taking powers; RESET is unchanged by it.
+        mean_f = g[q + 1, q + 2] / n
+        rss_guess = max(g[q, q] - (float(sol.coefficients @ g[sol.kept, q]) if r else 0.0), 0.0)
+        var_f = max((g[q + 1, q + 1] - rss_guess) / n - mean_f * mean_f, 0.0)
         sd_f = math.sqrt(var_f) if var_f > 0 else 1.0
-        e = self.residual_column()
+        resid = self.residual_table()
         fs = ((F.col("_y") - F.col("_e")) - F.lit(mean_f)) / F.lit(sd_f)
-        base = self.demeaned.withColumn("_e", e).withColumn("_f", fs)
-        base = base.select(
+        aux = resid.select(
             *self.entity,
+            *[f"_k{i}" for i in range(r)],
             "_e",
+            (fs * fs).alias("_p2"),
+            (fs * fs * fs).alias("_p3"),
+            "_one",
             (F.col("_e") * F.col("_e")).alias("_u"),
-            (F.col("_f") * F.col("_f")).alias("_p2"),
-            (F.col("_f") * F.col("_f") * F.col("_f")).alias("_p3"),
-            *[F.col(f"_zt{j}") for j in kept],
-        )
-        kz = [F.col(f"_zt{j}") for j in kept]
-        u, e_, p2, p3 = F.col("_u"), F.col("_e"), F.col("_p2"), F.col("_p3")
-        r = len(kept)
-        per_entity = [
-            F.count(F.lit(1)).alias("ng"),
-            F.sum(u).alias("su"),
-            F.sum(p2).alias("s2"),
-            F.sum(p3).alias("s3"),
-            F.sum(u * u).alias("uu"),
-            F.sum(p2 * p2).alias("p22"),
-            F.sum(p2 * p3).alias("p23"),
-            F.sum(p3 * p3).alias("p33"),
-            F.sum(p2 * e_).alias("p2e"),
-            F.sum(p3 * e_).alias("p3e"),
-        ]
-        per_entity += [F.sum(u * kz[a] * kz[b]).alias(f"meat_{a}_{b}") for a, b in _upper_pairs(r)]
-        per_entity += [F.sum(u * kz[a]).alias(f"uz_{a}") for a in range(r)]
-        per_entity += [F.sum(p2 * kz[a]).alias(f"p2z_{a}") for a in range(r)]
-        per_entity += [F.sum(p3 * kz[a]).alias(f"p3z_{a}") for a in range(r)]
-        grouped = base.groupBy(*self.entity).agg(*per_entity)
-        sums = [c for c in grouped.columns if c not in self.entity and c != "ng"]
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        cols = [*[f"_k{i}" for i in range(r)], "_e", "_p2", "_p3", "_one"]
+        found = cross_moments(aux, cols, [None, "_u"]).get(())
+        g1, gu = found if found else (np.zeros((r + 4, r + 4)), np.zeros((r + 4, r + 4)))
+        ie, i2, i3, i1 = r, r + 1, r + 2, r + 3
         ng = F.col("ng").cast("double")
-        overall = grouped.agg(
-            *[F.sum(c).alias(c) for c in sums],
-            F.sum(F.col("su") * F.col("su") / ng).alias("between_uu"),
-            F.sum(F.col("s2") * F.col("s2") / ng).alias("between_22"),
-            F.sum(F.col("s2") * F.col("s3") / ng).alias("between_23"),
-            F.sum(F.col("s3") * F.col("s3") / ng).alias("between_33"),
+        between = (
+            aux.groupBy(*self.entity)
+            .agg(
+                F.count(F.lit(1)).alias("ng"),
+                F.sum("_u").alias("su"),
+                F.sum("_p2").alias("s2"),
+                F.sum("_p3").alias("s3"),
+            )
+            .agg(
+                F.sum(F.col("su") * F.col("su") / ng).alias("uu"),
+                F.sum(F.col("s2") * F.col("s2") / ng).alias("p22"),
+                F.sum(F.col("s2") * F.col("s3") / ng).alias("p23"),
+                F.sum(F.col("s3") * F.col("s3") / ng).alias("p33"),
+            )
+            .first()
         )
-        self._diagnostics = overall.first()
-        return self._diagnostics
+        aux.unpersist()
+        self._diag = {
+            "rss": float(g1[ie, ie]),
+            "meat": gu[:r, :r],
+            "uz": gu[:r, i1],
+            "u_sum": float(gu[i1, i1]),
+            "uu": float(gu[ie, ie]),
+            "between_uu": _num(between["uu"]),
+            "pz": g1[[i2, i3], :r],
+            "pp": g1[np.ix_([i2, i3], [i2, i3])],
+            "pe": g1[[i2, i3], ie],
+            "between_pp": np.array(
+                [[_num(between["p22"]), _num(between["p23"])], [_num(between["p23"]), _num(between["p33"])]]
+            ),
+        }
+        return self._diag
 
     @property
     def rss(self) -> float:
-        return _num(self._diagnostic_row()["su"])
+        return float(self._diagnostics()["rss"])
 
     def coefficient_table(self) -> list[TermEstimate]:
         """Every term with estimate, classical and HC1 standard errors (null if collinear)."""
         sol = self.solution
-        d = self._diagnostic_row()
-        r = len(sol.kept)
+        d = self._diagnostics()
         n, k = sol.n, sol.k
-        out = []
         dof = n - k
         classical = robust = None
-        if r and dof > 0:
-            rss = self.rss
-            classical = np.sqrt(np.maximum(np.diag(sol.inverse) * rss / dof, 0.0))
-            meat = _matrix(d, "meat", r)
-            v = sol.inverse @ meat @ sol.inverse * (n / dof)
+        if sol.kept and dof > 0:
+            classical = np.sqrt(np.maximum(np.diag(sol.inverse) * self.rss / dof, 0.0))
+            v = sol.inverse @ d["meat"] @ sol.inverse * (n / dof)
             robust = np.sqrt(np.maximum(np.diag(v), 0.0))
         position = {j: i for i, j in enumerate(sol.kept)}
+        out = []
         for j, term in enumerate(self.terms):
             i = position.get(j)
             if i is None:
                 out.append(TermEstimate(term, None, None, None, n, k))
-            else:
-                out.append(
-                    TermEstimate(
-                        term,
-                        float(sol.coefficients[i]),
-                        None if classical is None else float(classical[i]),
-                        None if robust is None else float(robust[i]),
-                        n,
-                        k,
-                    )
+                continue
+            out.append(
+                TermEstimate(
+                    term,
+                    float(sol.coefficients[i]),
+                    None if classical is None else float(classical[i]),
+                    None if robust is None else float(robust[i]),
+                    n,
+                    k,
                 )
+            )
         return out
 
     def slope_table(self) -> list[TermEstimate]:
@@ -320,15 +323,17 @@ class FixedEffectsFit:
 
     def fit_statistics(self) -> dict:
         sol = self.solution
-        n, k = sol.n, sol.k
-        m = self._moments
+        n, k, q = sol.n, sol.k, self.q
+        g = self._moments
         rss = self.rss
-        tss = _num(m["syy"]) - _num(m["sy"]) ** 2 / n if n else None
-        r2 = 1.0 - rss / tss if tss else None
+        tss = g[q + 1, q + 1] - g[q + 1, q + 2] ** 2 / n if n else 0.0
+        r2 = 1.0 - rss / tss if tss > 0 else None
         dof = n - k
         adj = 1.0 - (1.0 - r2) * (n - 1) / dof if r2 is not None and dof > 0 else None
         sigma = math.sqrt(rss / dof) if dof > 0 else None
-        f = (r2 / (k - 1)) / ((1.0 - r2) / dof) if r2 is not None and dof > 0 and k > 1 and r2 < 1 else None
+        f = None
+        if r2 is not None and dof > 0 and k > 1 and r2 < 1:
+            f = (r2 / (k - 1)) / ((1.0 - r2) / dof)
         return {
             "n": n,
             "k": k,
@@ -343,35 +348,23 @@ class FixedEffectsFit:
     def breusch_pagan(self) -> dict:
         """Studentized Breusch-Pagan: n R^2 of e^2 on the same design, chi-squared on k - 1."""
         sol = self.solution
-        d = self._diagnostic_row()
+        d = self._diagnostics()
         n, k = sol.n, sol.k
-        r = len(sol.kept)
-        uz = _vector(d, "uz", r)
-        within = _num(d["uu"]) - _num(d["between_uu"])
-        explained = float(uz @ sol.inverse @ uz) if r else 0.0
-        rss_aux = within - explained
-        tss = _num(d["uu"]) - _num(d["su"]) ** 2 / n if n else 0.0
-        stat = n * (1.0 - rss_aux / tss) if tss > 0 else None
-        df = k - 1
-        return {"statistic": stat, "df": df, "p_value": dist.chi2_upper(stat, df)}
+        within = d["uu"] - d["between_uu"]
+        explained = float(d["uz"] @ sol.inverse @ d["uz"]) if sol.kept else 0.0
+        tss = d["uu"] - d["u_sum"] ** 2 / n if n else 0.0
+        stat = n * (1.0 - (within - explained) / tss) if tss > 0 else None
+        return {"statistic": stat, "df": k - 1, "p_value": dist.chi2_upper(stat, k - 1)}
 
     def reset(self) -> dict:
         """Ramsey RESET with squared and cubed fitted values (fixed effects included)."""
         sol = self.solution
-        d = self._diagnostic_row()
+        d = self._diagnostics()
         n, k = sol.n, sol.k
-        r = len(sol.kept)
-        wz = np.vstack([_vector(d, "p2z", r), _vector(d, "p3z", r)]) if r else np.zeros((2, 0))
-        ww = np.array(
-            [
-                [_num(d["p22"]) - _num(d["between_22"]), _num(d["p23"]) - _num(d["between_23"])],
-                [_num(d["p23"]) - _num(d["between_23"]), _num(d["p33"]) - _num(d["between_33"])],
-            ]
-        )
-        we = np.array([_num(d["p2e"]), _num(d["p3e"])])
-        wmw = ww - (wz @ sol.inverse @ wz.T if r else 0.0)
-        s = ordered_solve(wmw, we)
-        gain = float(we[s.kept] @ s.inverse @ we[s.kept]) if s.kept else 0.0
+        wz = d["pz"]
+        wmw = d["pp"] - d["between_pp"] - (wz @ sol.inverse @ wz.T if sol.kept else 0.0)
+        s = ordered_solve(wmw, d["pe"])
+        gain = float(d["pe"][s.kept] @ s.inverse @ d["pe"][s.kept]) if s.kept else 0.0
         rss0 = self.rss
         rss1 = rss0 - gain
         df2 = n - k - 2
@@ -384,55 +377,63 @@ class FixedEffectsFit:
         """Entity, time, fitted value (with all effects) and residual of every used row."""
         e = self.residual_column()
         return self.demeaned.select(
-            *self.entity,
-            F.col(self.time),
-            (F.col("_y") - e).alias("fitted"),
-            e.alias("residual"),
+            *self.entity, F.col(self.time), (F.col("_y") - e).alias("fitted"), e.alias("residual")
         )
 
-    def entity_effects(self) -> tuple[list[tuple], float | None]:
-        """Per entity ``mean(y - z b)``: the entity intercepts, baseline first in binary order."""
+    def entity_effects(self) -> list[tuple]:
+        """Per entity ``mean(y - z b)``: the entity intercepts, in binary key order."""
         b = self.solution.full
-        level = F.col("_my") - _sum_all([F.lit(float(b[j])) * F.col(f"_mz{j}") for j in range(self.q) if b[j] != 0.0])
+        level = F.col("_my") - _linear(b, [f"_mz{j}" for j in range(self.q)])
         rows = self.means.select(*self.entity, level.alias("level")).orderBy(*self.entity).collect()
         return [tuple(r) for r in rows]
 
     def residual_quantiles(self, probabilities: Sequence[float]) -> list[float | None]:
         """Residual quantiles, linearly interpolated between order statistics."""
-        e = self.residual_column()
-        row = self.demeaned.agg(F.percentile(e, list(probabilities)).alias("q")).first()
+        row = self.demeaned.agg(F.percentile(self.residual_column(), list(probabilities)).alias("q")).first()
         return list(row["q"]) if row["q"] is not None else [None] * len(probabilities)
 
     # ---------------------------------------------------------- Durbin-Watson
 
     def durbin_watson(self, order: Sequence[str] = ("county", "year", "state"), p_value: bool = True) -> dict:
-        """Durbin-Watson over the rows stacked in ``order`` and within entities only.
-
-        ``order[0]`` names the leading sort key; rows sharing it are numbered by
-        a window over that key (bounded by periods per entity), and the offsets
-        of the key groups come from a window over one row per key.
+        """Durbin-Watson over rows stacked in ``order``, and within entities only.
+
+        Stacked p-value: lower normal tail with the exact null mean and variance
+        of the statistic for the full design (entity dummies included),
+        ``mean = P/(n-k)``, ``var = 2(Q - P mean)/((n-k)(n-k+2))`` with
+        ``P = tr(MA)`` and ``Q = tr((MA)^2)``, ``A`` the first-difference
+        quadratic form and ``M`` the residual maker.  With the design split into
+        entity indicators ``C`` and demeaned terms ``Z~`` (``S = Z~'Z~``):
+
+        * ``tr(X'AX B) = sum over entity changes (1/n_g + 1/n_h) + tr(S^-1 K)``,
+          ``K = sum of dz~ dz~'`` over consecutive rows;
+        * ``tr(X'A^2X B) = sum_i sum_g (AC)_ig^2 / n_g + tr(S^-1 sum_i a_i a_i')``,
+          ``a_i = (A Z~)_i``;
+        * ``tr((X'AX B)^2) = sum_g deg_g^2/n_g^2 + 2 sum_pairs c_gh^2/(n_g n_h)
+          + 2 tr(S^-1 W) + tr((S^-1 K)^2)``, ``W = sum_g w_g w_g'/n_g`` where
+          ``w_g`` sums the signed ``dz~`` of the steps entering or leaving ``g``.
         """
         sol = self.solution
-        kept = sol.kept
-        r = len(kept)
-        e = self.residual_column()
+        r = len(sol.kept)
+        ks = [f"_k{i}" for i in range(r)]
         lead_key, rest = order[0], list(order[1:])
-        rows = self.demeaned.select(
-            *self.entity, F.col(self.time), "_n", e.alias("_e"), *[F.col(f"_zt{j}").alias(f"_k{i}") for i, j in enumerate(kept)]
-        )
-        # Within-entity statistic: consecutive periods of the same entity.
+        rows = self.residual_table().drop("_y").persist(StorageLevel.MEMORY_AND_DISK)
         w_ent = Window.partitionBy(*self.entity).orderBy(self.time, "_e")
         within = rows.select(F.pow(F.col("_e") - F.lag("_e").over(w_ent), 2).alias("d2")).agg(F.sum("d2")).first()[0]
-        # Global stacked position: group offsets over the leading key, then row number within.
-        groups = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_size"))
-        offsets = groups.select(
+        sizes = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_size"))
+        offsets = sizes.select(
             lead_key,
-            (F.sum("_size").over(Window.orderBy(lead_key).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")).alias("_offset"),
+            (
+                F.sum("_size").over(Window.orderBy(lead_key).rowsBetween(Window.unboundedPreceding, 0))
+                - F.col("_size")
+            ).alias("_offset"),
         )
         w_in = Window.partitionBy(lead_key).orderBy(*rest, "_e")
-        positioned = rows.join(offsets, lead_key).withColumn("_pos", F.col("_offset") + F.row_number().over(w_in))
-        positioned = positioned.persist(StorageLevel.MEMORY_AND_DISK)
-        fields = [*self.entity, "_n", "_e", *[f"_k{i}" for i in range(r)]]
+        positioned = (
+            rows.join(offsets, lead_key)
+            .select(*self.entity, "_n", "_e", *ks, (F.col("_offset") + F.row_number().over(w_in)).alias("_pos"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        fields = [*self.entity, "_n", "_e", *ks]
         prev = positioned.select((F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(f"p{c}") for c in fields])
         nxt = positioned.select((F.col("_pos") - 1).alias("_pos"), *[F.col(c).alias(f"n{c}") for c in fields])
         nb = positioned.join(prev, "_pos", "left").join(nxt, "_pos", "left")
@@ -443,114 +444,113 @@ class FixedEffectsFit:
                 cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
             return cond
 
-        has_prev = F.col("p_e").isNotNull()
-        has_next = F.col("n_e").isNotNull()
+        has_prev, has_next = F.col("p_e").isNotNull(), F.col("n_e").isNotNull()
+        prev_other, next_other = has_prev & ~same("p"), has_next & ~same("n")
         inv_n, inv_pn, inv_nn = 1.0 / F.col("_n"), 1.0 / F.col("p_n"), 1.0 / F.col("n_n")
-        boundary = has_prev & ~same("p")
-        aggs = [
-            F.sum(F.when(has_prev, F.pow(F.col("_e") - F.col("p_e"), 2))).alias("num"),
-            F.sum(F.col("_e") * F.col("_e")).alias("den"),
-            F.count(F.lit(1)).alias("n"),
-        ]
-        if p_value:
-            dz = [F.when(has_prev, F.col(f"_k{i}") - F.col(f"p_k{i}")) for i in range(r)]
-            # (A z~)_i = (#neighbours) z~_i - sum of neighbour z~.
-            nbrs = has_prev.cast("double") + has_next.cast("double")
-            az = [
-                nbrs * F.col(f"_k{i}")
-                - F.coalesce(F.col(f"p_k{i}"), F.lit(0.0))
-                - F.coalesce(F.col(f"n_k{i}"), F.lit(0.0))
-                for i in range(r)
-            ]
-            # Entity part of (A C)_i: coefficient on own entity and on each neighbour's.
-            own = F.lit(0.0)
-            own = own + F.when(has_prev & ~same("p"), 1.0).otherwise(0.0)
-            own = own + F.when(has_next & ~same("n"), 1.0).otherwise(0.0)
-            prev_other = has_prev & ~same("p")
-            next_other = has_next & ~same("n")
-            prev_is_next = F.lit(True)
-            for c in self.entity:
-                prev_is_next = prev_is_next & F.col(f"p{c}").eqNullSafe(F.col(f"n{c}"))
-            ac_sq = (
-                own * own * inv_n
-                + F.when(prev_other & next_other & prev_is_next, 4.0 * inv_pn)
-                .otherwise(
-                    F.when(prev_other, inv_pn).otherwise(0.0) + F.when(next_other, inv_nn).otherwise(0.0)
+        prev_is_next = F.lit(True)
+        for c in self.entity:
+            prev_is_next = prev_is_next & F.col(f"p{c}").eqNullSafe(F.col(f"n{c}"))
+        own = prev_other.cast("double") + next_other.cast("double")
+        ac_sq = own * own * inv_n + F.when(prev_other & next_other & prev_is_next, 4.0 * inv_pn).otherwise(
+            F.when(prev_other, inv_pn).otherwise(0.0) + F.when(next_other, inv_nn).otherwise(0.0)
+        )
+        nbrs = has_prev.cast("double") + has_next.cast("double")
+        steps = nb.select(
+            *self.entity,
+            "_n",
+            F.when(has_prev, F.pow(F.col("_e") - F.col("p_e"), 2)).alias("_d2"),
+            (F.col("_e") * F.col("_e")).alias("_e2"),
+            F.when(prev_other, inv_n + inv_pn).alias("_t1"),
+            ac_sq.alias("_t2"),
+            prev_other.alias("_boundary"),
+            *[F.col(f"p{c}").alias(f"_p_{c}") for c in self.entity],
+            *[F.when(has_prev, F.col(k) - F.col(f"p{k}")).otherwise(0.0).alias(f"_dz{i}") for i, k in enumerate(ks)],
+            *[
+                (nbrs * F.col(k) - F.coalesce(F.col(f"p{k}"), F.lit(0.0)) - F.coalesce(F.col(f"n{k}"), F.lit(0.0))).alias(
+                    f"_az{i}"
                 )
-            )
-            aggs += [
-                F.sum(F.when(boundary, inv_n + inv_pn)).alias("t1_entity"),
-                F.sum(ac_sq).alias("t2_entity"),
-            ]
-            aggs += [F.sum(dz[a] * dz[b]).alias(f"kk_{a}_{b}") for a, b in _upper_pairs(r)]
-            aggs += [F.sum(az[a] * az[b]).alias(f"aa_{a}_{b}") for a, b in _upper_pairs(r)]
-        row = nb.agg(*aggs).first()
-        n = int(row["n"])
-        stacked = _num(row["num"]) / _num(row["den"]) if _num(row["den"]) > 0 else None
+                for i, k in enumerate(ks)
+            ],
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        row = steps.agg(
+            F.sum("_d2").alias("num"),
+            F.sum("_e2").alias("den"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("_t1").alias("t1"),
+            F.sum("_t2").alias("t2"),
+        ).first()
+        n, den = int(row["n"]), _num(row["den"])
         result = {
-            "stacked": stacked,
-            "within": (_num(within) / _num(row["den"])) if _num(row["den"]) > 0 else None,
+            "stacked": _num(row["num"]) / den if den > 0 else None,
+            "within": _num(within) / den if den > 0 else None,
             "p_value": None,
             "mean": None,
             "variance": None,
         }
-        if p_value and stacked is not None:
-            inv = sol.inverse
-            kk = _matrix(row, "kk", r)
-            aa = _matrix(row, "aa", r)
-            # Boundary steps: per unordered entity pair counts, and per-entity w_g = sum of signed steps.
-            steps = nb.where(boundary).select(
-                *[F.col(c).alias(f"a_{c}") for c in self.entity],
-                *[F.col(f"p{c}").alias(f"b_{c}") for c in self.entity],
-                F.col("_n").alias("a_n"),
-                F.col("p_n").alias("b_n"),
-                *[(F.col(f"_k{i}") - F.col(f"p_k{i}")).alias(f"d{i}") for i in range(r)],
-            )
-            # Same (nullable) field types on both sides, so the keys compare.
-            a_key = F.struct(*[F.when(F.lit(True), F.col(f"a_{c}")).alias(c) for c in self.entity])
-            b_key = F.struct(*[F.when(F.lit(True), F.col(f"b_{c}")).alias(c) for c in self.entity])
-            pairs = steps.select(
-                F.least(a_key, b_key).alias("lo"),
-                F.greatest(a_key, b_key).alias("hi"),
-                "a_n",
-                "b_n",
-            ).groupBy("lo", "hi").agg(
-                F.count(F.lit(1)).alias("c"), F.first("a_n").alias("na"), F.first("b_n").alias("nb")
+        if p_value and result["stacked"] is not None:
+            dz = [f"_dz{i}" for i in range(r)]
+            az = [f"_az{i}" for i in range(r)]
+            if r:
+                g = cross_moments(steps, [*dz, *az])[()][0]
+                kk, aa = g[:r, :r], g[r:, r:]
+            else:
+                kk = aa = np.zeros((0, 0))
+            boundary = steps.where(F.col("_boundary"))
+            names = list(self.entity)
+            here = _nullable_struct(self.entity, names)
+            there = _nullable_struct([f"_p_{c}" for c in self.entity], names)
+            size_of = positioned.select(here.alias("g"), "_n").distinct()
+            # Steps between each unordered pair of entities.
+            pair_sum = (
+                boundary.select(F.least(here, there).alias("lo"), F.greatest(here, there).alias("hi"))
+                .groupBy("lo", "hi")
+                .agg(F.count(F.lit(1)).alias("c"))
+                .join(size_of.withColumnsRenamed({"g": "lo", "_n": "n_lo"}), "lo")
+                .join(size_of.withColumnsRenamed({"g": "hi", "_n": "n_hi"}), "hi")
+                .agg(F.sum(F.col("c") * F.col("c") / (F.col("n_lo") * F.col("n_hi"))))
+                .first()[0]
             )
-            pair_sum = pairs.agg(F.sum(F.col("c") * F.col("c") / (F.col("na") * F.col("nb")))).first()[0]
-            signed = steps.select(
+            # Signed steps per entity: +dz~ entering the entity, -dz~ leaving the previous one.
+            signed = boundary.select(
                 F.explode(
                     F.array(
-                        F.struct(a_key.alias("g"), F.col("a_n").alias("ng"), *[F.col(f"d{i}").alias(f"w{i}") for i in range(r)], F.lit(1).alias("deg")),
-                        F.struct(b_key.alias("g"), F.col("b_n").alias("ng"), *[(-F.col(f"d{i}")).alias(f"w{i}") for i in range(r)], F.lit(1).alias("deg")),
+                        F.struct(here.alias("g"), *[F.col(c).alias(f"w{i}") for i, c in enumerate(dz)]),
+                        F.struct(there.alias("g"), *[(-F.col(c)).alias(f"w{i}") for i, c in enumerate(dz)]),
                     )
                 ).alias("s")
             ).select("s.*")
-            per_entity = signed.groupBy("g").agg(
-                F.first("ng").alias("ng"), F.sum("deg").alias("deg"), *[F.sum(f"w{i}").alias(f"w{i}") for i in range(r)]
+            per_entity = (
+                signed.groupBy("g")
+                .agg(F.count(F.lit(1)).alias("deg"), *[F.sum(f"w{i}").alias(f"w{i}") for i in range(r)])
+                .join(size_of, "g")
+                .withColumn("_inv", 1.0 / F.col("_n"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            ngd = F.col("ng").cast("double")
-            ent = per_entity.agg(
-                F.sum(F.col("deg") * F.col("deg") / (ngd * ngd)).alias("deg_sum"),
-                *[F.sum(F.col(f"w{a}") * F.col(f"w{b}") / ngd).alias(f"ww_{a}_{b}") for a, b in _upper_pairs(r)],
-            ).first()
-            ww = _matrix(ent, "ww", r) if r else np.zeros((0, 0))
-            alpha_sq = _num(ent["deg_sum"]) + 2.0 * _num(pair_sum)
-            t1 = _num(row["t1_entity"]) + (float(np.trace(inv @ kk)) if r else 0.0)
-            t2 = _num(row["t2_entity"]) + (float(np.trace(inv @ aa)) if r else 0.0)
+            deg_sum = per_entity.agg(F.sum(F.col("deg") * F.col("deg") * F.col("_inv") * F.col("_inv"))).first()[0]
+            ww = np.zeros((r, r))
+            if r:
+                found = cross_moments(per_entity, [f"w{i}" for i in range(r)], ["_inv"]).get(())
+                ww = found[0] if found else ww
+            per_entity.unpersist()
+            inv = sol.inverse
             sk = inv @ kk if r else np.zeros((0, 0))
-            t3 = alpha_sq + (2.0 * float(np.trace(inv @ ww)) + float(np.trace(sk @ sk)) if r else 0.0)
-            k = sol.k
+            t1 = _num(row["t1"]) + (float(np.trace(sk)) if r else 0.0)
+            t2 = _num(row["t2"]) + (float(np.trace(inv @ aa)) if r else 0.0)
+            t3 = _num(deg_sum) + 2.0 * _num(pair_sum)
+            if r:
+                t3 += 2.0 * float(np.trace(inv @ ww)) + float(np.trace(sk @ sk))
             p_tr = 2.0 * (n - 1) - t1
             q_tr = 2.0 * (3 * n - 4) - 2.0 * t2 + t3
-            dof = n - k
+            dof = n - sol.k
             if dof > 0:
                 mean = p_tr / dof
                 var = 2.0 * (q_tr - p_tr * mean) / (dof * (dof + 2))
                 result["mean"], result["variance"] = mean, var
                 if var > 0:
-                    result["p_value"] = dist.normal_cdf((stacked - mean) / math.sqrt(var))
+                    result["p_value"] = dist.normal_cdf((result["stacked"] - mean) / math.sqrt(var))
+        steps.unpersist()
         positioned.unpersist()
+        rows.unpersist()
         return result
 
     # ------------------------------------------------------------ grouped fits
@@ -559,55 +559,83 @@ class FixedEffectsFit:
         """Refit on subsets of rows: ``groups`` maps entity keys to ``group`` ids.
 
         A row joins every group its entity is listed under, so one pass fits all
-        subsets.  The entity demeaning is unchanged by dropping other entities,
-        and so is the time dummy coding (an absent period's dummy is dropped as
-        collinear).  Returns, per group: n, k, and ``term``'s estimate with
-        classical and HC1 errors (null when collinear or n <= k).
+        subsets.  Dropping other entities leaves an entity's demeaned values
+        unchanged, and an absent period's dummy is dropped as collinear.
+        Returns per group: n, k and ``term``'s estimate with classical and HC1
+        errors and HC1 p-value (null when collinear or n <= k).
         """
         j_term = self.terms.index(term)
-        tagged = self.demeaned.join(groups.select(*self.entity, group), self.entity)
-        zt = [F.col(f"_zt{j}") for j in range(self.q)]
-        yt = F.col("_yt")
-        moments = (
-            tagged.groupBy(group)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count_distinct(F.struct(*self.entity)).alias("entities"),
-                *[F.sum(zt[a] * zt[b]).alias(f"zz_{a}_{b}") for a, b in _upper_pairs(self.q)],
-                *[F.sum(zt[a] * yt).alias(f"zy_{a}") for a in range(self.q)],
-            )
-            .collect()
+        tagged = self.demeaned.join(groups.select(*self.entity, group), self.entity).persist(
+            StorageLevel.MEMORY_AND_DISK
         )
-        solutions = {row[group]: self._solve(row, int(row["entities"])) for row in moments}
-        coef_rows = [(g, [float(x) for x in s.full]) for g, s in solutions.items()]
+        moments = cross_moments(tagged, self._moment_columns(), [None], [group])
+        solutions = {key[0]: self._solve(g[0]) for key, g in moments.items()}
         spark = self.demeaned.sparkSession
-        coefs = spark.createDataFrame(coef_rows, f"{group} {groups.schema[group].dataType.simpleString()}, _b array<double>")
-        e = self.residual_column(F.col("_b"))
-        with_e = tagged.join(coefs, group).withColumn("_e", e)
-        meat = (
-            with_e.groupBy(group)
-            .agg(
-                F.sum(F.col("_e") * F.col("_e")).alias("rss"),
-                *[F.sum(F.col("_e") * F.col("_e") * zt[a] * zt[b]).alias(f"m_{a}_{b}") for a, b in _upper_pairs(self.q)],
-            )
-            .collect()
+        gtype = groups.schema[group].dataType.simpleString()
+        coefs = spark.createDataFrame(
+            [(g, [float(x) for x in s.full]) for g, s in solutions.items()], f"{group} {gtype}, _b array<double>"
         )
+        fitted = F.lit(0.0)
+        for j, c in enumerate(self.zt):
+            fitted = fitted + F.col("_b")[j] * F.col(c)
+        e = F.col("_yt") - fitted
+        with_e = tagged.join(coefs, group).select(group, *self.zt, (e * e).alias("_u"))
+        meats = cross_moments(with_e, self.zt, ["_u"], [group]) if self.q else {}
+        rss = {r[group]: _num(r["rss"]) for r in with_e.groupBy(group).agg(F.sum("_u").alias("rss")).collect()}
+        tagged.unpersist()
         out = []
-        for row in meat:
-            g = row[group]
-            s = solutions[g]
+        for g, s in solutions.items():
             n, k = s.n, s.k
             rec = {group: g, "n": n, "k": k, "estimate": None, "std_error": None, "robust_std_error": None, "p_value": None}
             if j_term in s.kept and n > k:
                 i = s.kept.index(j_term)
                 dof = n - k
-                full_meat = _matrix(row, "m", self.q)
-                meat_k = full_meat[np.ix_(s.kept, s.kept)]
-                v = s.inverse @ meat_k @ s.inverse * (n / dof)
+                meat = meats[(g,)][0][np.ix_(s.kept, s.kept)]
+                v = s.inverse @ meat @ s.inverse * (n / dof)
                 est = float(s.coefficients[i])
-                se = math.sqrt(max(s.inverse[i, i] * _num(row["rss"]) / dof, 0.0))
                 rse = math.sqrt(max(v[i, i], 0.0))
-                rec.update(estimate=est, std_error=se, robust_std_error=rse)
-                rec["p_value"] = dist.t_two_sided(est / rse if rse > 0 else None, dof)
+                rec.update(
+                    estimate=est,
+                    std_error=math.sqrt(max(s.inverse[i, i] * rss.get(g, 0.0) / dof, 0.0)),
+                    robust_std_error=rse,
+                    p_value=dist.t_two_sided(est / rse if rse > 0 else None, dof),
+                )
             out.append(rec)
         return out
+
+
+def purge_fixed_effects(
+    df: DataFrame,
+    columns: Sequence[str],
+    entity: Sequence[str] = ("state", "county"),
+    time: str = "year",
+) -> DataFrame:
+    """Replace each of ``columns`` by its residual on intercept, entity and time dummies.
+
+    One entity demeaning (``groupBy`` + join) handles every column; the time
+    dummies' coefficients for all columns come from one moment pass, solved on
+    the driver as (T-1) x (T-1) systems.  Works on unbalanced panels, where
+    ``x - entity mean - time mean + grand mean`` would be wrong.
+    """
+    entity = list(entity)
+    levels = [r[0] for r in df.select(time).distinct().orderBy(time).collect()]
+    d = max(len(levels) - 1, 0)
+    base = df.select("*", *[(F.col(time) == F.lit(t)).cast("double").alias(f"_d{j}") for j, t in enumerate(levels[1:])])
+    value_cols = [*columns, *[f"_d{j}" for j in range(d)]]
+    means = base.groupBy(*entity).agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in value_cols])
+    keep = [c for c in df.columns if c not in columns]
+    demeaned = base.join(means, entity).select(
+        *keep, *[(F.col(c).cast("double") - F.col(f"_m_{c}")).alias(f"_t_{c}") for c in value_cols]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    dt = [f"_t__d{j}" for j in range(d)]
+    out = [F.col(f"_t_{c}") for c in columns]
+    if d:
+        found = cross_moments(demeaned, [*dt, *[f"_t_{c}" for c in columns]]).get(())
+        if found:
+            g = found[0]
+            for i in range(len(columns)):
+                s = ordered_solve(g[:d, :d], g[:d, d + i])
+                gamma = np.zeros(d)
+                gamma[s.kept] = s.coefficients
+                out[i] = F.col(f"_t_{columns[i]}") - _linear(gamma, dt)
+    return demeaned.select(*keep, *[o.alias(c) for o, c in zip(out, columns)]).select(*df.columns)
