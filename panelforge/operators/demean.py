@@ -1,0 +1,50 @@
+"""Two-way demeaning by alternating projections, for panels where both factors are large.
+
+Each sweep subtracts the entity means and then the period means of the
+current values (a ``groupBy`` joined back for each).  The sweeps converge to
+the residual of the least-squares projection on both sets of dummies; the
+loop stops when the largest entity mean left after a sweep is below
+``tolerance`` times the standard deviation of the original values.  The
+working table is checkpointed every sweep, into the session's checkpoint
+folder, so the plan stays short and a lost executor costs one sweep.
+
+When one factor has few levels, ``purge_fixed_effects`` in
+``panelforge.operators.regression`` gives the same projection in one pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelforge.session import ensure_checkpoint_dir
+
+
+def alternating_demean(
+    df: DataFrame,
+    value: str,
+    entity: Sequence[str],
+    period: Sequence[str],
+    out: str = "demeaned",
+    tolerance: float = 1e-9,
+    max_sweeps: int = 500,
+) -> DataFrame:
+    """``df`` with ``out``: ``value`` purged of ``entity`` and ``period`` effects."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    entity, period = list(entity), list(period)
+    keys = [*entity, *period]
+    stats = df.agg(F.stddev_pop(F.col(value).cast("double")).alias("sd")).first()
+    limit = tolerance * (stats["sd"] or 0.0)
+    x = df.select(*keys, F.col(value).cast("double").alias("_x")).checkpoint(eager=True)
+    for _ in range(max_sweeps):
+        e_means = x.groupBy(*entity).agg(F.avg("_x").alias("_me"))
+        x1 = x.join(e_means, entity).select(*keys, (F.col("_x") - F.col("_me")).alias("_x"))
+        p_means = x1.groupBy(*period).agg(F.avg("_x").alias("_mp"))
+        x = x1.join(p_means, period).select(*keys, (F.col("_x") - F.col("_mp")).alias("_x")).checkpoint(eager=True)
+        left = x.groupBy(*entity).agg(F.abs(F.avg("_x")).alias("m")).agg(F.max("m")).first()[0]
+        if left is None or left <= limit:
+            break
+    return df.join(x.withColumnRenamed("_x", out), keys)

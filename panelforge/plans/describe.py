@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.numbers import parse_decimal
 from panelforge.functions.text import name_key
 from panelforge.operators import distributions as dist
+from panelforge.operators.demean import alternating_demean
 from panelforge.plans import cleaning as c
 from panelforge.plans.panel import MEASURES, panel_from_folder
 from panelforge.sources.tables import SourceTables
@@ -316,3 +317,16 @@ def run_distinct_facilities_approx(spark: SparkSession, folder: str) -> DataFram
 
 def run_filing_amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return filing_amount_quantiles_approx(SourceTables(spark, folder).emission_reports)
+
+
+def plant_two_way_demean(plant_years: DataFrame) -> DataFrame:
+    """Plant-year emissions purged of plant and year effects, by repeated demeaning."""
+    rows = plant_years.select("plant_code", "report_year", "emissions")
+    return alternating_demean(rows, "emissions", ["plant_code"], ["report_year"]).select(
+        "plant_code", "report_year", "demeaned"
+    )
+
+
+def run_plant_two_way_demean(spark: SparkSession, folder: str) -> DataFrame:
+    t = SourceTables(spark, folder)
+    return plant_two_way_demean(c.plant_year_emissions(t.plant_registry, t.plant_crosswalk, t.emission_reports))
