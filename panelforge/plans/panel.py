@@ -191,8 +191,15 @@ def single_state_panel(panel: DataFrame, state: str = "QA") -> DataFrame:
 
 
 def run_build_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the panel, store it with its cleaned sources, and return the stored rows."""
-    return store_panel(spark, SourceTables(spark, folder), new_work_folder(spark, "build-panel"))
+    """Build the panel, store it with its cleaned sources, and return the stored rows.
+
+    The stored panel is then reused by later jobs of this session on the same
+    raw files (see ``panel_from_folder``).
+    """
+    out = new_work_folder(spark, "build-panel")
+    stored = store_panel(spark, SourceTables(spark, folder), out)
+    _STORED[(id(spark), _input_signature(spark, folder))] = out
+    return stored
 
 
 def run_panel_source_gaps(spark: SparkSession, folder: str) -> DataFrame:

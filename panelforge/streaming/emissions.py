@@ -24,7 +24,7 @@ from panelforge.functions.text import name_key
 from panelforge.plans import cleaning as c
 
 
-def filings_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def filings_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 4) -> DataFrame:
     """Emission filings under ``path`` as a stream, ``files_per_trigger`` files per batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
