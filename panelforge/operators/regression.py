@@ -161,6 +161,7 @@ class FixedEffectsFit:
         self._solution: Solution | None = None
         self._moments: np.ndarray | None = None
         self._diag: dict | None = None
+        self._dw: dict[tuple, dict] = {}
 
     def release(self) -> None:
         """Drop the persisted tables of this fit."""
@@ -395,6 +396,13 @@ class FixedEffectsFit:
     # ---------------------------------------------------------- Durbin-Watson
 
     def durbin_watson(self, order: Sequence[str] = ("county", "year", "state"), p_value: bool = True) -> dict:
+        """Durbin-Watson statistics (see ``_durbin_watson``), computed once per order."""
+        key = (tuple(order), p_value)
+        if key not in self._dw:
+            self._dw[key] = self._durbin_watson(order, p_value)
+        return self._dw[key]
+
+    def _durbin_watson(self, order: Sequence[str], p_value: bool) -> dict:
         """Durbin-Watson over rows stacked in ``order``, and within entities only.
 
         Stacked p-value: lower normal tail with the exact null mean and variance

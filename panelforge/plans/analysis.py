@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.regression import FixedEffectsFit, ModelSpec, purge_fixed_effects
-from panelforge.plans.panel import panel_from_folder
+from panelforge.plans.panel import panel_from_folder, read_panel, stored_panel_path
 
 EQ1 = ModelSpec("eq1", "emissions", ("tariff", "gdp", "consumption", "white", "dem", "capacity", "max_tm"))
 EQ2 = ModelSpec("eq2", "capacity", ("tariff", "gdp", "consumption", "white", "dem", "max_tm"))
@@ -30,18 +30,36 @@ ENTITY = ("state", "county")
 COEFFICIENT_SCHEMA = "model string, term string, estimate double, std_error double, t_value double, p_value double"
 
 
+# Fits of stored panels, by (session, stored panel folder, model): a stored panel
+# never changes, so its fitted moments and test results can be reused by every
+# report of the session.  Persisted tables are released after each report.
+_FITS: dict[tuple, FixedEffectsFit] = {}
+
+
 class ModelFits:
     """Both models fitted on one panel; fits are made on first use and released together."""
 
-    def __init__(self, panel: DataFrame, models: Sequence[ModelSpec] = MODELS):
+    def __init__(self, panel: DataFrame, models: Sequence[ModelSpec] = MODELS, stored: str | None = None):
         self.panel = panel
         self.models = list(models)
+        self.stored = stored
         self._fits: dict[str, FixedEffectsFit] = {}
 
+    @classmethod
+    def of_folder(cls, spark: SparkSession, folder: str) -> "ModelFits":
+        path = stored_panel_path(spark, folder)
+        return cls(read_panel(spark, path), stored=path)
+
     def __getitem__(self, name: str) -> FixedEffectsFit:
         if name not in self._fits:
             spec = next(m for m in self.models if m.name == name)
-            self._fits[name] = FixedEffectsFit(self.panel, spec, ENTITY, "year")
+            key = (id(self.panel.sparkSession), self.stored, spec)
+            fit = _FITS.get(key) if self.stored else None
+            if fit is None:
+                fit = FixedEffectsFit(self.panel, spec, ENTITY, "year")
+                if self.stored:
+                    _FITS[key] = fit
+            self._fits[name] = fit
         return self._fits[name]
 
     def __iter__(self):
@@ -209,7 +227,7 @@ def leave_one_county_out(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "t
 
 
 def _report(spark: SparkSession, folder: str, build, schema: str) -> DataFrame:
-    fits = ModelFits(panel_from_folder(spark, folder))
+    fits = ModelFits.of_folder(spark, folder)
     try:
         rows = build(fits)
     finally:
@@ -258,7 +276,7 @@ def run_durbin_watson_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_model_comparison(spark: SparkSession, folder: str, keep: str = DEFAULT_KEEP) -> DataFrame:
-    fits = ModelFits(panel_from_folder(spark, folder))
+    fits = ModelFits.of_folder(spark, folder)
     try:
         return _materialised(model_comparison(fits, keep))
     finally:
@@ -271,7 +289,7 @@ def _materialised(df: DataFrame) -> DataFrame:
 
 
 def run_ols_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    fits = ModelFits(panel_from_folder(spark, folder))
+    fits = ModelFits.of_folder(spark, folder)
     residuals = ols_residuals(fits)
     return residuals
 

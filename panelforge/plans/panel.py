@@ -153,8 +153,8 @@ def _input_signature(spark: SparkSession, folder: str) -> tuple:
     return (folder, tuple(sorted(entries)))
 
 
-def panel_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored panel for the raw tables in ``folder``, built once per session.
+def stored_panel_path(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored panel for the raw tables in ``folder``, built once per session.
 
     The panel is stored in a fresh work folder on first use and reused while
     the raw files keep the same names, sizes and modification times.
@@ -165,7 +165,12 @@ def panel_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         path = new_work_folder(spark, "panel")
         store_panel(spark, SourceTables(spark, folder), path)
         _STORED[key] = path
-    return read_panel(spark, f"{path}/panel")
+    return f"{path}/panel"
+
+
+def panel_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored panel for the raw tables in ``folder`` (see ``stored_panel_path``)."""
+    return read_panel(spark, stored_panel_path(spark, folder))
 
 
 # ------------------------------------------------------------------ reports
