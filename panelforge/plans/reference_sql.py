@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables.
 
-Each ``<job>.sql`` file computes the same rows as the job of that name, by
+Each ``<job>.sql`` file beside the job modules computes the same rows as the job of that name, by
 brute force where the job is clever (the plant rollup expands every
 registry-name-filing combination), so the two can be compared in tests.
 """

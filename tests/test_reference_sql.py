@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from panelforge.plans import cleaning, quality
-from panelforge.plans.sql import reference_sql
+from panelforge.plans.reference_sql import reference_sql
 from panelforge.sources.tables import PANEL_SOURCE_NAMES
 
 JOBS = {
