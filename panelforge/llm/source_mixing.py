@@ -26,9 +26,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     """Split ``budget`` times all words over the sources (columns source, source_size) by weight.
 
     Weights go round the sources by name, null last.  No target exceeds ``repeats`` times its source;
-    what is over goes to the others by weight.  Sources fill up in order of limit by weight, so one pass
-    over them in that order finds the level at which the rest share what is left.
+    what is over goes to the others by weight.  Sources fill up in order of limit by weight; what is left
+    for those behind, by weight, rises until the first that does not fill up, so its peak is the level
+    that all open sources share.
     """
+    everyone = Window.partitionBy()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(by_name) - 1) % len(weights) + 1
     rows = sizes.withColumn("weight", F.element_at(F.lit(list(map(float, weights))), turn))
@@ -36,8 +38,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     filling = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
     full = F.coalesce(F.sum("most").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     waiting = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    everything = F.sum("source_size").over(Window.partitionBy()) * float(min(budget, repeats))
-    rows = rows.withColumn("level", (everything - full) / waiting)
+    everything = F.sum("source_size").over(everyone) * float(min(budget, repeats))
+    rows = rows.withColumn("left", (everything - full) / waiting).withColumn("level", F.max("left").over(everyone))
     return rows.select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
