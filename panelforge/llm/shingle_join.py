@@ -193,22 +193,33 @@ def shared_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rows(members, np.zeros(1, np.int64))
 
 
-def groups_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of each run of rows with an equal first column, across batches."""
+def groups_in_order(batches: Iterator[pa.RecordBatch], least: int = 1) -> Iterator[list[np.ndarray]]:
+    """Columns of each run of ``least`` or more rows with an equal first column, across batches."""
     held: list[list[np.ndarray]] = []
+
+    def whole() -> Iterator[list[np.ndarray]]:
+        if sum(len(part[0]) for part in held) >= least:
+            yield [np.concatenate(c) for c in zip(*held, strict=True)]
+
     for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if not len(columns[0]):
             continue
         starts = np.flatnonzero(np.append(True, columns[0][1:] != columns[0][:-1]))
-        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(columns[0])], strict=True):
-            part = [c[a:b] for c in columns]
-            if held and held[-1][0][0] != part[0][0]:
-                yield [np.concatenate(c) for c in zip(*held, strict=True)]
-                held = []
-            held.append(part)
+        ends = np.append(starts[1:], len(columns[0]))
+        inner = np.flatnonzero((ends - starts >= least) & (starts > 0) & (ends < len(columns[0])))
+        first, last = [c[: ends[0]] for c in columns], [c[starts[-1] :] for c in columns]
+        if held and held[-1][0][0] != first[0][0]:
+            yield from whole()
+            held = []
+        held.append(first)
+        if len(starts) > 1:
+            yield from whole()
+            for i in inner.tolist():
+                yield [c[starts[i] : ends[i]] for c in columns]
+            held = [last]
     if held:
-        yield [np.concatenate(c) for c in zip(*held, strict=True)]
+        yield from whole()
 
 
 def _tie_alike(rule: JaccardRule):
@@ -216,7 +227,7 @@ def _tie_alike(rule: JaccardRule):
     most = rule.most_sketch_bits()
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rep, *sketches in groups_in_order(batches):
+        for _, rep, *sketches in groups_in_order(batches, 2):
             s0, s1 = (s.view(np.uint64) for s in sketches)
             a, b, waiting = [], [], np.arange(len(rep))
             while len(waiting):
@@ -336,5 +347,12 @@ def shingle_components(documents: DataFrame, rule: JaccardRule = JaccardRule())
     )
 
 
+def keep_one_of_each_component(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+    """The documents whose doc_id is the smallest of their component, each once; documents without one stay."""
+    kept = shingle_components(documents, rule).where("doc_id = component_id").select("doc_id").distinct()
+    chosen = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return chosen.unionByName(documents.where("doc_id is null")).select(documents.columns)
+
+
 def run_shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_components(read_table(spark, folder, "documents"))

@@ -66,6 +66,14 @@ def mix_sources(
     return rows.withColumns({"copies": sum(taken[1:], taken[0]), "finish": finish}).drop("queued").orderBy("finish", "doc_id")
 
 
+def repeat_by_mix(documents: DataFrame) -> DataFrame:
+    """The documents as often as the mix takes them, with their own columns, in the order of the mix."""
+    names = documents.columns
+    mixed = mix_sources(documents.select("doc_id", "source", "text", F.struct(*names).alias("__row")))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
+    return mixed.select("__row", copies.alias("__copy")).select(*[F.col("__row")[n].alias(n) for n in names])
+
+
 def mix_report(documents: DataFrame) -> DataFrame:
     """Per document, in the order of the mix: its words, its source's words and target, the words taken."""
     mixed = mix_sources(documents.select("doc_id", "source", "text"))
