@@ -48,6 +48,8 @@ _LOOSE = {
     "card": re.compile(r"(?<![0-9])[0-9](?:[\x20./-]?[0-9]){13,18}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:00|\+)?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){8,14}(?![0-9])"),
 }
+#: A card number right beside another number, which the pattern for cards in groups would run into.
+_SOLID_CARD = re.compile(r"(?<![0-9])[0-9]{14,19}(?![0-9])")
 _SPELLED = re.compile(r"[\[(\x20](?:at|dot)[\])\x20]")
 _CUES = {
     "email": re.compile(r"(?i)mail|contact|write"),
@@ -88,9 +90,10 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Spans of all generous patterns; they may overlap across kinds."""
+    """Spans of all generous patterns; they may overlap."""
     kinds = [k for k in KINDS if k != "email" or "@" in text or _SPELLED.search(text)]
-    return [(*m.span(), kind) for kind in kinds for m in _LOOSE[kind].finditer(text)]
+    found = [(*m.span(), kind) for kind in kinds for m in _LOOSE[kind].finditer(text)]
+    return list(dict.fromkeys(found + [(*m.span(), "card") for m in _SOLID_CARD.finditer(text)]))
 
 
 def features(text: str, start: int, end: int, kind: str) -> list[float]:
