@@ -92,8 +92,8 @@ def strict_spans(text: str) -> list[Span]:
 def candidates(text: str) -> list[Span]:
     """Spans of all generous patterns; they may overlap."""
     kinds = [k for k in KINDS if k != "email" or "@" in text or _SPELLED.search(text)]
-    found = [(*m.span(), kind) for kind in kinds for m in _LOOSE[kind].finditer(text)]
-    return list(dict.fromkeys(found + [(*m.span(), "card") for m in _SOLID_CARD.finditer(text)]))
+    solid = [(*m.span(), "card") for m in _SOLID_CARD.finditer(text)]
+    return list(dict.fromkeys(solid + [(*m.span(), kind) for kind in kinds for m in _LOOSE[kind].finditer(text)]))
 
 
 def features(text: str, start: int, end: int, kind: str) -> list[float]:
