@@ -7,6 +7,7 @@ asked for, is skipped without being read or decoded.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -70,7 +71,8 @@ class ArchiveReader(DataSourceReader):
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         store, _ = open_store(self.path)
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as archive:
+        source = store.open_input_file(partition.path)
+        with gzip.open(source) if partition.path.endswith(".gz") else io.BufferedReader(source, 1 << 20) as archive:
             while line := archive.readline():
                 if not line.strip():
                     continue
@@ -110,9 +112,9 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
-def base32_sha1(content: Column) -> Column:
-    """The SHA-1 digest of a binary column in upper-case base32: five hex digits make four letters."""
-    digest, letters = F.sha1(content), []
+def base32(digest: Column) -> Column:
+    """A column of 40 hex digits in upper-case base32: five digits make four letters."""
+    letters = []
     for i in range(0, 40, 5):
         bits = F.conv(F.substring(digest, i + 1, 5), 16, 10).cast("int")
         letters += [F.substring(F.lit(_BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
@@ -125,7 +127,7 @@ def _lines(**headers: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write one record for each page (page_id, url, html) as WARC files in the new folder ``path``.
+    """Write one record for each page (page_id, url, html) as gzipped WARC files in the new folder ``path``.
 
     Of pages with equal html, those with the largest page_id are response records; the others are
     revisit records that name it and hold no payload.  Null html is an empty payload.  Pages without an
@@ -133,7 +135,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("url"), html.alias("html"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary")))
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     newest = rows.groupBy("digest").agg(F.max("page_id").alias("newest"))
     rows = rows.join(newest, "digest")
     first = F.coalesce(F.col("page_id") == F.col("newest"), F.col("newest").isNull())
@@ -146,7 +148,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         WARC_Record_ID=name("page_id"),
         WARC_Date=F.lit(date),
         WARC_Target_URI=F.col("url"),
-        WARC_Payload_Digest=F.concat(F.lit("sha1:"), "digest"),
+        WARC_Payload_Digest=F.concat(F.lit("sha1:"), base32(F.col("digest"))),
         X_Payload_Bytes=size,
         WARC_Refers_To=F.when(~first, name("newest")),
         WARC_Profile=F.when(~first, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -154,7 +156,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         Content_Length=F.octet_length(block),
     )
     record = F.concat(F.lit(f"WARC/1.1{_LINE}"), headers, F.lit(_LINE), block, F.lit(_LINE))
-    rows.select(record).write.option("lineSep", _LINE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.select(record).write.option("lineSep", _LINE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def archive_report(records: DataFrame) -> DataFrame:
