@@ -74,21 +74,24 @@ class LanguageModel:
         index = np.array([self.languages.index(x) for x in labels], np.int64)
         signs = self.codes[index]
         check = np.arange(len(labels)) % 5 == 0 if len(labels) >= 50 else np.zeros(len(labels), bool)
-        self.weights, self.bias = self._fit(features[~check], signs[~check], index[~check], steps)
+        self.weights, self.bias = self._fit(features, signs, index, ~check, steps)
         right = ((features @ self.weights + self.bias) * signs > 0)[check if check.any() else ~check].mean(axis=0)
         self.trust = np.maximum(right - 0.5, 0.01)
         self.trust /= self.trust.mean()
 
     @staticmethod
-    def _fit(x: np.ndarray, signs: np.ndarray, index: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Logistic regressions for all places at once, each language weighing the same, by accelerated descent."""
-        share = 1 / np.bincount(index)[index]
+    def _fit(x: np.ndarray, signs: np.ndarray, index: np.ndarray, used: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Logistic regressions for all places at once, each language weighing the same, by accelerated descent.
+
+        Rows that are not ``used`` weigh nothing, which spares a copy of the features.
+        """
+        share = used / np.maximum(np.bincount(index, used), 1)[index]
         share = (share / share.sum())[:, None].astype(np.float32)
         w = previous = np.zeros((x.shape[1] + 1, signs.shape[1]), np.float32)
-        x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         for step in range(steps):
             ahead = w + (step / (step + 3)) * (w - previous)
-            slope = x.T @ (-signs * share / (1 + np.exp(signs * (x @ ahead)))) + 1e-5 * ahead
+            pull = -signs * share / (1 + np.exp(signs * (x @ ahead[:-1] + ahead[-1])))
+            slope = np.vstack([x.T @ pull, pull.sum(axis=0)]) + 1e-5 * ahead
             previous, w = w, ahead - 2 * slope
         return w[:-1], w[-1]
 
@@ -125,11 +128,15 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([row.astype(np.float16).tobytes() for _, rows in ngram_features(texts) for row in rows], pa.binary())
 
-    sample = labelled.where(draw < share).select("lang", "doc_id", features(F.col("text")).alias("x")).toArrow().sort_by("doc_id")
+    sample = labelled.where(draw < share).select("lang", "doc_id", features(F.col("text")).alias("x")).toArrow()
     if not sample.num_rows:
         return None
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return LanguageModel(x, sample["lang"].to_pylist())
+    order = pa.compute.sort_indices(sample, [("doc_id", "ascending"), ("lang", "ascending")]).to_pylist()
+    x, languages = np.empty((len(order), FEATURES), np.float32), sample["lang"].to_pylist()
+    for row, i in enumerate(order):
+        x[row] = np.frombuffer(sample["x"][i].as_buffer(), np.float16)
+    del sample
+    return LanguageModel(x, [languages[i] for i in order])
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None, text: str = "text", out: str = "language") -> DataFrame:
