@@ -1,12 +1,11 @@
 """Column-level helpers: number parsing, text keys and header cleaning."""
 
-from panelforge.functions.names import clean_name, clean_name_column, clean_names, dedupe_names, rename_clean
+from panelforge.functions.names import clean_name, clean_name_column, clean_names
 from panelforge.functions.numbers import (
     is_whole_number,
     parse_decimal,
     parse_whole_number,
     safe_ratio,
-    to_number,
 )
 from panelforge.functions.text import name_key, remove_all, remove_first, strip_suffix, title_case
 
@@ -14,13 +13,10 @@ __all__ = [
     "clean_name",
     "clean_name_column",
     "clean_names",
-    "dedupe_names",
-    "rename_clean",
     "is_whole_number",
     "parse_decimal",
     "parse_whole_number",
     "safe_ratio",
-    "to_number",
     "name_key",
     "remove_all",
     "remove_first",

@@ -61,21 +61,3 @@ def clean_name_column(c: Column | str) -> Column:
         .when(text.rlike("^[0-9]"), F.concat(F.lit("x"), text))
         .otherwise(text)
     )
-
-
-def dedupe_names(df: DataFrame, group: list[str], position: str, name: str) -> DataFrame:
-    """Rule 8 over rows of headers: suffix repeats of ``name`` within ``group``.
-
-    Each header is one group (one source file), so the window holds only that
-    header's names.
-    """
-    w = Window.partitionBy(*group, name).orderBy(position)
-    nth = F.row_number().over(w)
-    return df.withColumn(
-        name, F.when(nth == 1, F.col(name)).otherwise(F.concat(F.col(name), F.lit("_"), nth.cast("string")))
-    )
-
-
-def rename_clean(df: DataFrame) -> DataFrame:
-    """``df`` with its column names cleaned (rules 1-8)."""
-    return df.toDF(*clean_names(df.columns))

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelforge.functions.text import remove_all
+
 # Optional sign, digits, optional fraction (or a bare fraction such as ".5").
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Optional sign and digits only.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number with an optional exponent, as general text-to-number reads it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def parse_decimal(c: Column | str, grouping: bool = True) -> Column:
     """
     text = F.trim(_col(c))
     if grouping:
-        text = F.regexp_replace(text, ",", "")
+        text = remove_all(text, ",")
     return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
 
 
@@ -46,12 +46,6 @@ def is_whole_number(c: Column | str) -> Column:
     return F.coalesce(F.trim(_col(c)).rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
 
 
-def to_number(c: Column | str) -> Column:
-    """General text to double: a trimmed decimal with optional exponent, else null."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
-
-
 def safe_ratio(numerator: Column | str, denominator: Column | str, scale: float = 1.0) -> Column:
     """``numerator / denominator * scale``; null when the denominator is 0 or null."""
     ratio = F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

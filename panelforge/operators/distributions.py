@@ -12,7 +12,12 @@ import math
 
 _EPS = 1e-15
 _TINY = 1e-300
-_MAX_STEPS = 10_000
+
+
+def _steps(scale: float):
+    """Step numbers from 1 for a series that needs about sqrt(scale) steps; raises if it has not converged by far."""
+    yield from range(1, 10_000 + 100 * math.isqrt(math.ceil(scale)))
+    raise ArithmeticError(f"a distribution tail did not converge at parameters near {scale:g}")
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
@@ -20,7 +25,7 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, _MAX_STEPS):
+    for m in _steps(a + b):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -60,7 +65,7 @@ def regularized_gamma_upper(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(_MAX_STEPS):
+        for _ in _steps(a):
             ap += 1.0
             term *= x / ap
             total += term
@@ -71,7 +76,7 @@ def regularized_gamma_upper(a: float, x: float) -> float:
     c = 1.0 / _TINY
     d = 1.0 / b
     h = d
-    for i in range(1, _MAX_STEPS):
+    for i in _steps(a + x):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

@@ -57,11 +57,3 @@ def ordered_solve(xtx: np.ndarray, xty: np.ndarray, tol: float = COLLINEARITY_TO
     inverse = (inverse + inverse.T) / 2.0
     coefficients = inverse @ xty[kept]
     return OrderedSolve(kept, inverse, coefficients)
-
-
-def symmetric_from_upper(values: dict[tuple[int, int], float], q: int) -> np.ndarray:
-    """A q x q symmetric matrix from its upper-triangle entries ``(i, j), i <= j``."""
-    m = np.zeros((q, q))
-    for (i, j), v in values.items():
-        m[i, j] = m[j, i] = 0.0 if v is None else float(v)
-    return m

@@ -55,16 +55,6 @@ def flag_periods(
     )
 
 
-def attach(base: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
-    """Left-join ``columns`` of ``source`` onto ``base`` by ``keys``.
-
-    A source with several rows for a key yields one output row per combination,
-    as a left join does; keys absent from the source give nulls.
-    """
-    right = source.select(*keys, *columns)
-    return base.join(right, list(keys), "left")
-
-
 def all_present(columns: Sequence[str]) -> Column:
     """True when none of ``columns`` is null."""
     cond = F.lit(True)

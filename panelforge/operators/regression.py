@@ -44,6 +44,7 @@ from panelforge.operators import distributions as dist
 from panelforge.operators.linalg import ordered_solve
 from panelforge.operators.moments import cross_moments
 from panelforge.operators.panel import all_present
+from panelforge.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,13 @@ def _linear(coefficients: np.ndarray, columns: Sequence[str]) -> Column:
     return total
 
 
+def within(value: str, mean: str) -> Column:
+    """``value - mean``, exactly 0 where the two agree but for rounding, so that a column that is constant
+    within its entities stays constant when demeaned."""
+    left = F.col(value).cast("double") - F.col(mean)
+    return F.when(F.abs(left) > 1e-12 * F.abs(F.col(mean)), left).otherwise(0.0)
+
+
 def _num(v) -> float:
     return 0.0 if v is None else float(v)
 
@@ -152,7 +160,7 @@ class FixedEffectsFit:
                 "_n",
                 "_y",
                 (F.col("_y") - F.col("_my")).alias("_yt"),
-                *[(F.col(f"_z{j}") - F.col(f"_mz{j}")).alias(self.zt[j]) for j in range(self.q)],
+                *[within(f"_z{j}", f"_mz{j}").alias(self.zt[j]) for j in range(self.q)],
                 F.lit(1.0).alias("_one"),
                 (F.lit(1.0) / F.col("_n")).alias("_inv_n"),
             )
@@ -318,6 +326,28 @@ class FixedEffectsFit:
             )
         return out
 
+    def clustered_slopes(self) -> list[tuple]:
+        """(term, clusters, estimate, standard error, t, p) of each slope, errors clustered by entity.
+
+        The scores ``z e`` are summed within each entity before their products are taken; the
+        small-sample factor is ``g / (g - 1) * (n - 1) / (n - k)`` for ``g`` entities.
+        """
+        sol = self.solution
+        names = [f"_k{i}" for i in range(len(sol.kept))]
+        scores = self.residual_table().groupBy(*self.entity).agg(*[F.sum(F.col(k) * F.col("_e")).alias(k) for k in names])
+        found = cross_moments(scores, names).get(()) if names else None
+        errors, g, dof = {}, sol.entities, sol.n - sol.k
+        if found and g > 1 and dof > 0:
+            v = sol.inverse @ found[0] @ sol.inverse * (g / (g - 1) * (sol.n - 1) / dof)
+            errors = dict(zip(sol.kept, np.sqrt(np.maximum(np.diag(v), 0.0)), strict=True))
+        out = []
+        for j in range(self.fixed_terms, self.q):
+            estimate = float(sol.full[j]) if j in sol.kept else None
+            error = float(errors[j]) if j in errors else None
+            t = estimate / error if error else None
+            out.append((self.terms[j], g, estimate, error, t, dist.t_two_sided(t, dof)))
+        return out
+
     def slope_table(self) -> list[TermEstimate]:
         """The regressor terms only (time dummies are fixed effects, not returned)."""
         return self.coefficient_table()[self.fixed_terms:]
@@ -381,12 +411,14 @@ class FixedEffectsFit:
             *self.entity, F.col(self.time), (F.col("_y") - e).alias("fitted"), e.alias("residual")
         )
 
-    def entity_effects(self) -> list[tuple]:
-        """Per entity ``mean(y - z b)``: the entity intercepts, in binary key order."""
+    def entity_effects(self) -> DataFrame:
+        """Per entity ``mean(y - z b)`` less the same of the first entity in key order, its ``intercept``."""
         b = self.solution.full
         level = F.col("_my") - _linear(b, [f"_mz{j}" for j in range(self.q)])
-        rows = self.means.select(*self.entity, level.alias("level")).orderBy(*self.entity).collect()
-        return [tuple(r) for r in rows]
+        levels = self.means.select(*self.entity, level.alias("_level"))
+        first = levels.agg(F.min_by("_level", F.struct(*self.entity))).first()[0]
+        base = F.lit(first).cast("double")
+        return levels.select(*self.entity, (F.col("_level") - base).alias("effect"), base.alias("intercept"))
 
     def residual_quantiles(self, probabilities: Sequence[float]) -> list[float | None]:
         """Residual quantiles, linearly interpolated between order statistics."""
@@ -403,7 +435,7 @@ class FixedEffectsFit:
         return self._dw[key]
 
     def _durbin_watson(self, order: Sequence[str], p_value: bool) -> dict:
-        """Durbin-Watson over rows stacked in ``order``, and within entities only.
+        """Durbin-Watson over rows stacked in ``order``, and over consecutive periods of one entity.
 
         Stacked p-value: lower normal tail with the exact null mean and variance
         of the statistic for the full design (entity dummies included),
@@ -426,7 +458,9 @@ class FixedEffectsFit:
         lead_key, rest = order[0], list(order[1:])
         rows = self.residual_table().drop("_y").persist(StorageLevel.MEMORY_AND_DISK)
         w_ent = Window.partitionBy(*self.entity).orderBy(self.time, "_e")
-        within = rows.select(F.pow(F.col("_e") - F.lag("_e").over(w_ent), 2).alias("d2")).agg(F.sum("d2")).first()[0]
+        consecutive = F.col(self.time) - F.lag(self.time).over(w_ent) == 1
+        steps_within = rows.select(F.when(consecutive, F.pow(F.col("_e") - F.lag("_e").over(w_ent), 2)).alias("d2"))
+        within_sum = steps_within.agg(F.sum("d2")).first()[0]
         sizes = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_size"))
         offsets = sizes.select(
             lead_key,
@@ -490,7 +524,7 @@ class FixedEffectsFit:
         n, den = int(row["n"]), _num(row["den"])
         result = {
             "stacked": _num(row["num"]) / den if den > 0 else None,
-            "within": _num(within) / den if den > 0 else None,
+            "within": _num(within_sum) / den if den > 0 else None,
             "p_value": None,
             "mean": None,
             "variance": None,
@@ -625,6 +659,7 @@ def purge_fixed_effects(
     the driver as (T-1) x (T-1) systems.  Works on unbalanced panels, where
     ``x - entity mean - time mean + grand mean`` would be wrong.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     entity = list(entity)
     levels = [r[0] for r in df.select(time).distinct().orderBy(time).collect()]
     d = max(len(levels) - 1, 0)
@@ -633,8 +668,8 @@ def purge_fixed_effects(
     means = base.groupBy(*entity).agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in value_cols])
     keep = [c for c in df.columns if c not in columns]
     demeaned = base.join(means, entity).select(
-        *keep, *[(F.col(c).cast("double") - F.col(f"_m_{c}")).alias(f"_t_{c}") for c in value_cols]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        *keep, *[within(c, f"_m_{c}").alias(f"_t_{c}") for c in value_cols]
+    ).checkpoint()
     dt = [f"_t__d{j}" for j in range(d)]
     out = [F.col(f"_t_{c}") for c in columns]
     if d:

@@ -13,12 +13,13 @@ panel all run on Spark (see ``panelforge.operators.regression``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.regression import FixedEffectsFit, ModelSpec, purge_fixed_effects
-from panelforge.plans.panel import panel_from_folder, read_panel, stored_panel_path
+from panelforge.plans.panel import panel_from_folder
 
 EQ1 = ModelSpec("eq1", "emissions", ("tariff", "gdp", "consumption", "white", "dem", "capacity", "max_tm"))
 EQ2 = ModelSpec("eq2", "capacity", ("tariff", "gdp", "consumption", "white", "dem", "max_tm"))
@@ -30,36 +31,22 @@ ENTITY = ("state", "county")
 COEFFICIENT_SCHEMA = "model string, term string, estimate double, std_error double, t_value double, p_value double"
 
 
-# Fits of stored panels, by (session, stored panel folder, model): a stored panel
-# never changes, so its fitted moments and test results can be reused by every
-# report of the session.  Persisted tables are released after each report.
-_FITS: dict[tuple, FixedEffectsFit] = {}
-
-
 class ModelFits:
     """Both models fitted on one panel; fits are made on first use and released together."""
 
-    def __init__(self, panel: DataFrame, models: Sequence[ModelSpec] = MODELS, stored: str | None = None):
+    def __init__(self, panel: DataFrame, models: Sequence[ModelSpec] = MODELS):
         self.panel = panel
         self.models = list(models)
-        self.stored = stored
         self._fits: dict[str, FixedEffectsFit] = {}
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> "ModelFits":
-        path = stored_panel_path(spark, folder)
-        return cls(read_panel(spark, path), stored=path)
+        return cls(panel_from_folder(spark, folder))
 
     def __getitem__(self, name: str) -> FixedEffectsFit:
         if name not in self._fits:
             spec = next(m for m in self.models if m.name == name)
-            key = (id(self.panel.sparkSession), self.stored, spec)
-            fit = _FITS.get(key) if self.stored else None
-            if fit is None:
-                fit = FixedEffectsFit(self.panel, spec, ENTITY, "year")
-                if self.stored:
-                    _FITS[key] = fit
-            self._fits[name] = fit
+            self._fits[name] = FixedEffectsFit(self.panel, spec, ENTITY, "year")
         return self._fits[name]
 
     def __iter__(self):
@@ -95,6 +82,11 @@ def robust_coefficients(fits: ModelFits) -> list[tuple]:
     return out
 
 
+def clustered_coefficients(fits: ModelFits) -> list[tuple]:
+    """Slopes with errors clustered by county."""
+    return [(fit.spec.name, *row) for fit in fits for row in fit.clustered_slopes()]
+
+
 def tariff_effect_summary(fits: ModelFits, term: str = "tariff") -> list[tuple]:
     out = []
     for fit in fits:
@@ -115,16 +107,12 @@ def fit_statistics(fits: ModelFits) -> list[tuple]:
     return out
 
 
-def county_effects(fits: ModelFits) -> list[tuple]:
-    out = []
-    for fit in fits:
-        levels = fit.entity_effects()
-        if not levels:
-            continue
-        base = levels[0][-1]
-        for *entity, level in levels:
-            out.append((fit.spec.name, *entity, level - base, base))
-    return out
+def county_effects(fits: ModelFits) -> DataFrame:
+    """Each county's intercept against that of the first county in key order, which is the model's."""
+    frames = [
+        fit.entity_effects().select(F.lit(fit.spec.name).alias("model"), "state", "county", "effect", "intercept") for fit in fits
+    ]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def breusch_pagan_test(fits: ModelFits) -> list[tuple]:
@@ -181,7 +169,10 @@ def demeaned_panel(panel: DataFrame) -> DataFrame:
 
 
 def state_tariff_effects(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "tariff") -> DataFrame:
-    """``spec`` fitted separately within every state, in one pass for all states."""
+    """``spec`` fitted separately within every state, in one pass for all states.
+
+    A state without complete rows has n and k 0 and no estimate.
+    """
     fit = FixedEffectsFit(panel, spec, ENTITY, "year")
     try:
         groups = fit.means.select(*ENTITY, F.col("state").alias("_group"))
@@ -189,7 +180,9 @@ def state_tariff_effects(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "t
     finally:
         fit.release()
     out = [(r["_group"], r["n"], r["k"], r["estimate"], r["std_error"], r["robust_std_error"], r["p_value"]) for r in rows]
-    return _frame(panel.sparkSession, out, "state string, n bigint, k int, estimate double, std_error double, robust_std_error double, p_value double")
+    fitted = _frame(panel.sparkSession, out, "state string, n bigint, k int, estimate double, std_error double, robust_std_error double, p_value double")
+    states = panel.where("state is not null").select("state").distinct()
+    return states.join(fitted, "state", "left").fillna(0, subset=["n", "k"])
 
 
 def leave_one_county_out(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "tariff", flag: str = "tariff") -> DataFrame:
@@ -243,6 +236,13 @@ def run_robust_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, robust_coefficients, COEFFICIENT_SCHEMA)
 
 
+def run_robust_coefficients_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(
+        spark, folder, clustered_coefficients,
+        "model string, term string, clusters bigint, estimate double, std_error double, t_value double, p_value double",
+    )
+
+
 def run_tariff_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _report(
         spark, folder, tariff_effect_summary,
@@ -260,7 +260,11 @@ def run_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_county_effects(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, county_effects, "model string, state string, county string, effect double, intercept double")
+    fits = ModelFits.of_folder(spark, folder)
+    try:
+        return county_effects(fits)
+    finally:
+        fits.release()
 
 
 def run_breusch_pagan_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,8 +294,10 @@ def _materialised(df: DataFrame) -> DataFrame:
 
 def run_ols_residuals(spark: SparkSession, folder: str) -> DataFrame:
     fits = ModelFits.of_folder(spark, folder)
-    residuals = ols_residuals(fits)
-    return residuals
+    try:
+        return ols_residuals(fits)
+    finally:
+        fits.release()
 
 
 def run_demeaned_panel(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,15 +98,16 @@ def code_totals(codes: DataFrame, plant_crosswalk: DataFrame, totals: DataFrame)
     coded = codes.join(names, ["report_year", "plant_code"], "left").withColumn(
         "name_rows", F.coalesce(F.col("name_rows"), F.lit(1))
     )
-    t = totals.alias("t")
-    matched = coded.alias("c").join(
-        t,
-        (F.col("c.report_year") == F.col("t.report_year")) & F.col("c.plant_name").eqNullSafe(F.col("t.plant_name")),
-        "left",
-    )
-    return matched.groupBy(F.col("c.report_year").alias("report_year"), F.col("c.plant_code").alias("plant_code")).agg(
-        F.sum(F.col("c.name_rows") * F.col("t.amount_sum")).alias("emissions"),
-        F.sum(F.col("c.name_rows") * F.coalesce(F.col("t.filings"), F.lit(0))).alias("filings"),
+    named = coded.where("plant_name is not null").join(totals, ["report_year", "plant_name"], "left")
+    # One total a year has no name; as a map it meets the many unnamed codes without a shuffle on one key.
+    entry = F.struct("report_year", F.struct("amount_sum", "filings"))
+    unnamed_totals = totals.where("plant_name is null").agg(F.map_from_entries(F.collect_list(entry)).alias("by_year"))
+    unnamed = coded.where("plant_name is null").join(unnamed_totals).withColumn("total", F.col("by_year")[F.col("report_year")])
+    columns = ["report_year", "plant_code", "name_rows"]
+    matched = named.select(*columns, "amount_sum", "filings").unionByName(unnamed.select(*columns, "total.amount_sum", "total.filings"))
+    return matched.groupBy("report_year", "plant_code").agg(
+        F.sum(F.col("name_rows") * F.col("amount_sum")).alias("emissions"),
+        F.sum(F.col("name_rows") * F.coalesce(F.col("filings"), F.lit(0))).alias("filings"),
     )
 
 

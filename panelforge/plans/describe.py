@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.numbers import parse_decimal
 from panelforge.functions.text import name_key
 from panelforge.operators import distributions as dist
-from panelforge.operators.demean import alternating_demean
+from panelforge.operators.regression import purge_fixed_effects
 from panelforge.plans import cleaning as c
 from panelforge.plans.panel import MEASURES, panel_from_folder
 from panelforge.sources.tables import SourceTables
@@ -320,11 +320,9 @@ def run_filing_amount_quantiles_approx(spark: SparkSession, folder: str) -> Data
 
 
 def plant_two_way_demean(plant_years: DataFrame) -> DataFrame:
-    """Plant-year emissions purged of plant and year effects, by repeated demeaning."""
-    rows = plant_years.select("plant_code", "report_year", "emissions")
-    return alternating_demean(rows, "emissions", ["plant_code"], ["report_year"]).select(
-        "plant_code", "report_year", "demeaned"
-    )
+    """Plant-year emissions purged of plant and year effects: plants demeaned, years as dummies, in one pass."""
+    rows = plant_years.select("plant_code", "report_year", F.col("emissions").alias("demeaned"))
+    return purge_fixed_effects(rows, ["demeaned"], ["plant_code"], "report_year")
 
 
 def run_plant_two_way_demean(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ size, and adaptive execution re-plans with the real sizes.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,7 +137,8 @@ def store_panel(spark: SparkSession, t: SourceTables, folder: str, overwrite: bo
     return read_panel(spark, f"{folder}/panel")
 
 
-_STORED: dict[tuple, str] = {}
+#: Stored panels of each session by their input; an entry goes with its session.
+_STORED: WeakKeyDictionary[SparkSession, dict[tuple, str]] = WeakKeyDictionary()
 
 
 def _input_signature(spark: SparkSession, folder: str) -> tuple:
@@ -159,12 +162,12 @@ def stored_panel_path(spark: SparkSession, folder: str) -> str:
     The panel is stored in a fresh work folder on first use and reused while
     the raw files keep the same names, sizes and modification times.
     """
-    key = (id(spark), _input_signature(spark, folder))
-    path = _STORED.get(key)
+    stored, key = _STORED.setdefault(spark, {}), _input_signature(spark, folder)
+    path = stored.get(key)
     if path is None or not path_exists(spark, f"{path}/panel"):
         path = new_work_folder(spark, "panel")
         store_panel(spark, SourceTables(spark, folder), path)
-        _STORED[key] = path
+        stored[key] = path
     return f"{path}/panel"
 
 

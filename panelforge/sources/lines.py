@@ -41,7 +41,7 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     )
     return raw.join(offsets, ["file_path", "_block"]).select(
         "file_path",
-        F.url_decode(F.col("_name")).alias("source_file"),
+        F.url_decode(F.replace("_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
         (F.col("_offset") + (F.col("_id") - F.col("_first")) + 1).cast("bigint").alias("line_number"),
         F.regexp_replace("line", "\r$", "").alias("line"),
     )

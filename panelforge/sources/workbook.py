@@ -124,8 +124,7 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
         .load(path)
         .select("path", "content")
     )
-    decoded = files.mapInPandas(_decode_batches, CELL_SCHEMA)
-    return decoded.withColumn("file", F.url_decode("file"))
+    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
 def workbook_table(cells: DataFrame, header_row: int, columns: dict[str, str], aliases: dict[str, Sequence[str]] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import panel as P
+from panelforge.sources import sinks
 from panelforge.session import new_work_folder
 from panelforge.sources.tables import SourceTables
 from panelforge.streaming import refresh
@@ -60,11 +61,38 @@ def test_export_round_trip(spark, stored):
         P.export_panel(spark, panel, out)
 
 
+def _rounded(panel):
+    """Emissions are sums of doubles, whose last digits depend on the order in which tasks add them up."""
+    return panel.withColumn("emissions", F.round("emissions", 3))
+
+
 def test_refresh_equals_full_build_and_reruns_clean(spark, data_dir, stored):
     _, panel = stored
     folder = str(data_dir / "sf0.01")
     store = new_work_folder(spark, "refresh-test")
     first = refresh.refresh_panel(spark, folder, "2015-06-30 00:00:00", store)
-    assert _same(first, panel)
+    assert _same(_rounded(first), _rounded(panel))
     again = refresh.refresh_panel(spark, folder, "2015-06-30 00:00:00", store)
-    assert _same(again, panel)
+    assert _same(_rounded(again), _rounded(panel))
+
+
+def test_refresh_survives_a_stop_at_any_point(spark, data_dir, stored):
+    _, panel = stored
+    folder, store = str(data_dir / "sf0.01"), new_work_folder(spark, "refresh-stop-test")
+    # What a stopped first write leaves behind: some files and no mark.
+    panel.where("year = 2012").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/version-00000001-stopped/year=2012")
+    assert refresh.newest_version(spark, store) is None
+    first = refresh.refresh_panel(spark, folder, "2015-06-30 00:00:00", store)
+    assert _same(_rounded(first), _rounded(panel))
+    # The same during a later merge: the version before stays in use, and a rerun completes.
+    newest = refresh.newest_version(spark, store)
+    panel.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/version-00000009-stopped")
+    assert refresh.newest_version(spark, store) == newest
+    assert _same(_rounded(refresh.refresh_panel(spark, folder, "2015-06-30 00:00:00", store)), _rounded(panel))
+
+
+def test_csv_keeps_outer_blanks(spark):
+    out = new_work_folder(spark, "csv-test")
+    rows = spark.createDataFrame([("Alder ", 1), (" Birch", 1)], "county string, year int")
+    sinks.write_partitioned(rows, out, ["year"], fmt="csv")
+    assert {r.county for r in spark.read.option("header", True).csv(out).collect()} == {"Alder ", " Birch"}
