@@ -20,9 +20,9 @@ How it runs
 * A residual pass (coefficients as literals) yields the HC1 meat and all the
   moments the Breusch-Pagan and RESET tests need; per-entity sums for the
   auxiliary regressions come from one ``groupBy(entity)``.
-* Durbin-Watson orders the rows by a stacked key.  Each row's neighbours come
-  from equi-joins on a global position (numbered per leading key, offset by a
-  window over one row per key), so no window spans the whole table.  The exact
+* Durbin-Watson orders the rows by a stacked key.  A row's neighbours come from a
+  window over its leading key; at the edges of a key they come from a table with
+  the first and last row of each, so no window spans all rows.  The exact
   null mean and variance use trace identities that reduce to q x q moments plus
   per-entity and per-boundary sums, so they scale to many entities.
 
@@ -36,6 +36,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,6 +116,26 @@ def _nullable_struct(columns: Sequence[str], names: Sequence[str]) -> Column:
     return F.struct(*[F.when(F.lit(True), F.col(c)).alias(n) for c, n in zip(columns, names)])
 
 
+def _adjoining_ends(ends: DataFrame, key: str) -> DataFrame:
+    """(key, before, after): the last row of the key before and the first row of the key after.
+
+    ``ends`` has ``first`` and ``last`` of each key.  Text keys are put in order within groups that share
+    their first three characters; only one row for each such group is gathered, to order the groups.
+    """
+    is_text = dict(ends.dtypes)[key] == "string"
+    keyed = ends.withColumn("_group", F.substring(key, 1, 3) if is_text else F.col(key))
+    order = Window.partitionBy("_group").orderBy(key)
+    inner = keyed.select(key, "_group", F.lag("last").over(order).alias("before"), F.lead("first").over(order).alias("after"))
+    groups = keyed.groupBy("_group").agg(F.min_by("first", key).alias("first"), F.max_by("last", key).alias("last"))
+    chain = groups.agg(F.array_sort(F.collect_list(F.struct("_group", "first", "last"))).alias("all"))
+    outer = chain.select("all", F.posexplode("all").alias("at", "own")).select(
+        F.col("own._group").alias("_group"),
+        F.get("all", F.col("at") - 1)["last"].alias("_before"),
+        F.get("all", F.col("at") + 1)["first"].alias("_after"),
+    )
+    return inner.join(outer, "_group").select(key, F.coalesce("before", "_before").alias("before"), F.coalesce("after", "_after").alias("after"))
+
+
 class FixedEffectsFit:
     """Fit of one ``ModelSpec`` on ``panel`` with absorbed ``entity`` and dummy ``time`` effects."""
 
@@ -461,24 +482,16 @@ class FixedEffectsFit:
         consecutive = F.col(self.time) - F.lag(self.time).over(w_ent) == 1
         steps_within = rows.select(F.when(consecutive, F.pow(F.col("_e") - F.lag("_e").over(w_ent), 2)).alias("d2"))
         within_sum = steps_within.agg(F.sum("d2")).first()[0]
-        sizes = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_size"))
-        offsets = sizes.select(
-            lead_key,
-            (
-                F.sum("_size").over(Window.orderBy(lead_key).rowsBetween(Window.unboundedPreceding, 0))
-                - F.col("_size")
-            ).alias("_offset"),
-        )
-        w_in = Window.partitionBy(lead_key).orderBy(*rest, "_e")
-        positioned = (
-            rows.join(offsets, lead_key)
-            .select(*self.entity, "_n", "_e", *ks, (F.col("_offset") + F.row_number().over(w_in)).alias("_pos"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
         fields = [*self.entity, "_n", "_e", *ks]
-        prev = positioned.select((F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(f"p{c}") for c in fields])
-        nxt = positioned.select((F.col("_pos") - 1).alias("_pos"), *[F.col(c).alias(f"n{c}") for c in fields])
-        nb = positioned.join(prev, "_pos", "left").join(nxt, "_pos", "left")
+        row, rank = F.struct(*fields), F.struct(*rest, "_e")
+        ends = rows.groupBy(lead_key).agg(F.min_by(row, rank).alias("first"), F.max_by(row, rank).alias("last"))
+        stacked = Window.partitionBy(lead_key).orderBy(*rest, "_e")
+        nb = rows.join(_adjoining_ends(ends, lead_key), lead_key).select(
+            *fields,
+            F.coalesce(F.lag(row).over(stacked), F.col("before")).alias("_p"),
+            F.coalesce(F.lead(row).over(stacked), F.col("after")).alias("_f"),
+        )
+        nb = nb.select(*fields, *[F.col(f"_p.{c}").alias(f"p{c}") for c in fields], *[F.col(f"_f.{c}").alias(f"n{c}") for c in fields])
 
         def same(prefix: str) -> Column:
             cond = F.lit(True)
@@ -541,7 +554,7 @@ class FixedEffectsFit:
             names = list(self.entity)
             here = _nullable_struct(self.entity, names)
             there = _nullable_struct([f"_p_{c}" for c in self.entity], names)
-            size_of = positioned.select(here.alias("g"), "_n").distinct()
+            size_of = rows.select(here.alias("g"), "_n").distinct()
             # Steps between each unordered pair of entities.
             pair_sum = (
                 boundary.select(F.least(here, there).alias("lo"), F.greatest(here, there).alias("hi"))
@@ -591,7 +604,6 @@ class FixedEffectsFit:
                 if var > 0:
                     result["p_value"] = dist.normal_cdf((result["stacked"] - mean) / math.sqrt(var))
         steps.unpersist()
-        positioned.unpersist()
         rows.unpersist()
         return result
 
@@ -645,6 +657,52 @@ class FixedEffectsFit:
             out.append(rec)
         return out
 
+    def leave_one_out(self, entities: DataFrame, term: str) -> list[tuple]:
+        """(*entity, n, estimate, HC1 error) of ``term`` with each of ``entities`` left out in turn.
+
+        An entity's own moments are taken off those of all rows, so no row is copied.  The robust
+        variance of one term is a sum over rows of a single number for each fit; every partition works
+        it out for all fits at once.  Estimate and error are null when the term is collinear without the entity.
+        """
+        total, j = (self.solution, self._moments)[1], self.terms.index(term)
+        own = cross_moments(self.demeaned.join(entities.select(*self.entity).distinct(), self.entity), self._moment_columns(), [None], self.entity)
+        keys = sorted(tuple(r) for r in entities.select(*self.entity).distinct().collect())
+        fits = []
+        for key in keys:
+            g = total - own[key][0] if key in own else total.copy()
+            gone = np.diag(g) <= 1e-12 * np.diag(total)
+            g[gone], g[:, gone] = 0.0, 0.0
+            fits.append(self._solve(g))
+        if not keys:
+            return []
+        slopes, rows = np.array([f.full for f in fits]), np.zeros((len(fits), self.q))
+        for f, row in zip(fits, rows, strict=True):
+            if j in f.kept:
+                row[f.kept] = f.inverse[f.kept.index(j)]
+        names = {key: i for i, key in enumerate(keys)}
+        columns, entity, size = self.zt, self.entity, max(1, 1_000_000 // len(keys))
+
+        def spread(batches):
+            sums = np.zeros(len(names))
+            for pdf in batches:
+                place = np.array([names.get(k, -1) for k in zip(*[pdf[c] for c in entity], strict=True)], np.int64)
+                z, y = pdf[columns].to_numpy(np.float64), pdf["_yt"].to_numpy(np.float64)
+                for at in range(0, len(pdf), size):
+                    part = slice(at, at + size)
+                    scores = ((y[part, None] - z[part] @ slopes.T) * (z[part] @ rows.T)) ** 2
+                    left_out = np.flatnonzero(place[part] >= 0)
+                    scores[left_out, place[part][left_out]] = 0.0
+                    sums += scores.sum(axis=0)
+            yield pd.DataFrame({"fit": np.arange(len(sums)), "variance": sums})
+
+        spreads = self.demeaned.select(*entity, "_yt", *columns).mapInPandas(spread, "fit long, variance double")
+        variance = {r["fit"]: r["variance"] for r in spreads.groupBy("fit").agg(F.sum("variance").alias("variance")).collect()}
+        out = []
+        for i, (key, f) in enumerate(zip(keys, fits, strict=True)):
+            dof, known = f.n - f.k, j in f.kept and f.n > f.k
+            out.append((*key, f.n, float(f.full[j]) if known else None, math.sqrt(variance.get(i, 0.0) * f.n / dof) if known else None))
+        return out
+
 
 def purge_fixed_effects(
     df: DataFrame,

@@ -186,34 +186,13 @@ def state_tariff_effects(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "t
 
 
 def leave_one_county_out(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "tariff", flag: str = "tariff") -> DataFrame:
-    """``spec`` re-fitted with each ever-treated county left out in turn.
-
-    The treated counties are few (they are bounded by the number of counties);
-    each county's rows are tagged with every replicate that keeps it, so one
-    pass over the rows fits all replicates.
-    """
+    """``spec`` re-fitted with each ever-treated county left out in turn, one row for each."""
     fit = FixedEffectsFit(panel, spec, ENTITY, "year")
     try:
-        treated = (
-            panel.where(F.col(flag) == 1).select(*ENTITY).distinct().orderBy(*ENTITY).collect()
-        )
-        ids = {tuple(r): i for i, r in enumerate(treated)}
-        if not ids:
-            return _frame(panel.sparkSession, [], "state string, county string, n bigint, estimate double, robust_std_error double")
-        spark = panel.sparkSession
-        lookup = spark.createDataFrame([(*k, i) for k, i in ids.items()], "state string, county string, _own int")
-        all_ids = F.array(*[F.lit(i) for i in range(len(ids))])
-        groups = (
-            fit.means.select(*ENTITY)
-            .join(lookup, list(ENTITY), "left")
-            .select(*ENTITY, F.explode(F.filter(all_ids, lambda g: ~g.eqNullSafe(F.col("_own")))).alias("_replicate"))
-        )
-        rows = fit.grouped(groups, "_replicate", term)
+        rows = fit.leave_one_out(panel.where(F.col(flag) == 1).select(*ENTITY), term)
     finally:
         fit.release()
-    by_id = {i: k for k, i in ids.items()}
-    out = [(*by_id[r["_replicate"]], r["n"], r["estimate"], r["robust_std_error"]) for r in rows]
-    return _frame(panel.sparkSession, out, "state string, county string, n bigint, estimate double, robust_std_error double")
+    return _frame(panel.sparkSession, rows, "state string, county string, n bigint, estimate double, robust_std_error double")
 
 
 # ------------------------------------------------------- (spark, folder) jobs
