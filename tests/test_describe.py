@@ -6,11 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge.operators import distributions
 from panelforge.operators.regression import FixedEffectsFit, ModelSpec
 from panelforge.plans import analysis, describe
-from panelforge.plans.panel import PANEL_COLUMNS, PANEL_SCHEMA
+from panelforge.plans.panel import PANEL_COLUMNS, PANEL_SCHEMA, panel_source_gaps, single_state_panel
 
 
 @pytest.fixture(scope="module")
@@ -28,22 +29,106 @@ def panel(spark):
     return spark.createDataFrame(rows, PANEL_SCHEMA)
 
 
-def test_yearly_totals(panel):
-    rows = {r.year: r for r in describe.yearly_totals(panel).collect()}
-    assert set(rows) == {2010, 2011} and 30.0 in tuple(rows[2010]) and 5.0 in tuple(rows[2010]) and 10.0 in tuple(rows[2011])
+def table(df, *keys):
+    """Rows by their key columns, floats rounded."""
+    rounded = lambda v: round(v, 9) if isinstance(v, float) else v
+    out = {}
+    for r in df.collect():
+        key = tuple(r[k] for k in keys)
+        assert key not in out
+        out[key[0] if len(key) == 1 else key] = tuple(rounded(r[c]) for c in df.columns if c not in keys)
+    return out
+
+
+def test_yearly_totals(panel, spark):
+    assert table(describe.yearly_totals(panel), "year") == {2010: (30.0, 5.0, 2), 2011: (30.0, 10.0, 2)}
+    gap = panel.withColumn("emissions", F.when(F.col("county") == "Ash", F.col("emissions")))
+    assert table(describe.yearly_totals(gap), "year") == {2010: (None, 5.0, 2), 2011: (None, 10.0, 2)}
+
+
+def test_treated_and_untreated_means(panel):
+    found = table(describe.treated_untreated_means(panel), "year", "tariff")
+    assert found == {(2010, 0): (2, 15.0, 2.5), (2011, 0): (1, 0.0, 8.0), (2011, 1): (1, 30.0, 2.0)}
+
+
+def test_event_time_means(panel):
+    assert table(describe.tariff_event_time_means(panel), "event_time") == {-1: (1, 10.0, 1.0), 0: (1, 30.0, 2.0)}
+
+
+def test_growth_rates(panel):
+    found = table(describe.county_growth_rates(panel), "state", "county", "year")
+    assert found["QA", "Ash", 2011] == (20.0, 1.0, 2.0) and found["QA", "Birch", 2011] == (-20.0, 4.0, -1.0)
+    assert found["QA", "Ash", 2010] == (None, None, None)
+    later = panel.withColumn("year", F.when(F.col("year") == 2011, 2012).otherwise(F.col("year")))
+    assert set(table(describe.county_growth_rates(later), "state", "county", "year").values()) == {(None, None, None)}
+
+
+def test_balance_check(panel):
+    repeated = panel.unionByName(panel.where("county = 'Birch' and year = 2010"))
+    found = table(describe.panel_balance_check(repeated), "state", "county")
+    assert found == {("QA", "Ash"): (2, 1, 0, False), ("QA", "Birch"): (3, 2, 1, False)}
+    assert table(describe.panel_balance_check(panel, years=2), "state", "county")["QA", "Birch"] == (2, 2, 0, True)
 
 
 def test_correlation_matrix(panel):
-    rows = [tuple(r) for r in describe.panel_correlation_matrix(panel).collect()]
-    expected = np.corrcoef([10, 30, 20, 0], [1, 2, 4, 8])[0, 1]
-    assert any({"emissions", "capacity"} <= set(map(str, r)) and any(isinstance(v, float) and abs(v - expected) < 1e-9 for v in r) for r in rows) or any(
-        isinstance(v, float) and abs(v - expected) < 1e-9 for r in rows for v in r
-    )
+    found = table(describe.panel_correlation_matrix(panel), "term_a", "term_b")
+    r = np.corrcoef([10, 30, 20, 0], [1, 2, 4, 8])[0, 1]
+    assert len(found) == 64 and found["emissions", "capacity"] == found["capacity", "emissions"]
+    n, got, p = found["emissions", "capacity"]
+    t = r * math.sqrt(2 / (1 - r * r))
+    # With two degrees of freedom the tail of Student's t has a closed form.
+    assert n == 4 and abs(got - r) < 1e-9 and abs(p - (1 - abs(t) / math.sqrt(2 + t * t))) < 1e-9
+    assert found["gdp", "gdp"] == (3, 1.0, 0.0) and found["emissions", "white"] == (4, None, None)
+
+
+def test_summary_and_profile(panel):
+    assert table(describe.panel_summary_stats(panel), "column_name")["gdp"] == (3, 6.0, 2.0, 4.0, 4.0, 2.0)
+    profile = table(describe.panel_column_profile(panel), "column_name")
+    assert profile["emissions"] == (0.0, 7.5, 15.0, 15.0, 22.5, 30.0, 0) and profile["gdp"] == (2.0, 3.0, 4.0, 4.0, 5.0, 6.0, 1)
+    assert list(profile) == ["year", *PANEL_COLUMNS[3:]]
 
 
-def test_summary_stats(panel):
-    rows = {str(r[0]): r.asDict() for r in describe.panel_summary_stats(panel).collect()}
-    assert any(abs(v - 15.0) < 1e-9 for v in rows["emissions"].values() if isinstance(v, float))
+def test_single_state(panel, spark):
+    other = panel.withColumn("state", F.lit("QB"))
+    found = single_state_panel(panel.unionByName(other))
+    assert found.columns == [c for c in PANEL_COLUMNS if c != "state"] and found.count() == 4
+
+
+def test_source_gaps(panel):
+    attached = panel.withColumns({"pop": F.lit(1.0), "real_gdp": F.col("gdp")})
+    found = table(panel_source_gaps(attached), "measure", "year")
+    assert found["real_gdp", 2011] == (2, 1) and found["real_gdp", 2010] == (2, 0) and found["pop", 2011] == (2, 0)
+
+
+def test_emissions_per_capita(spark):
+    rollup = spark.createDataFrame([("QA", "Ash", 2010, 8.0), ("QA", "Ash", 2011, None), ("QA", "Elm", 2010, 1.0), ("QA", "Oak", 2010, 1.0)], "state string, county string, year int, emissions double")
+    people = spark.createDataFrame([("QA", "Ash", 2010, 4.0), ("QA", "Ash", 2011, 4.0), ("QA", "Elm", 2010, 0.0)], "state string, county string, year int, pop double")
+    found = table(describe.emissions_per_capita(rollup, people), "state", "county", "year")
+    assert found == {("QA", "Ash", 2010): (8.0, 4.0, 2.0), ("QA", "Ash", 2011): (None, 4.0, None), ("QA", "Elm", 2010): (1.0, 0.0, None), ("QA", "Oak", 2010): (1.0, None, None)}
+
+
+def test_model_comparison_keeps_terms_by_pattern(uneven):
+    frame, rows = uneven
+    fits = analysis.ModelFits(frame, [ModelSpec("m", "y", ("x", "fixed"))])
+    _, inverse, b, e, _ = dense_fit(rows)
+    y = np.array([r[3] for r in rows])
+    found = table(analysis.model_comparison(fits, "^x$|absent"), "model", "term")
+    estimate, error, robust, n, r2 = found["m", "x"]
+    assert set(found) == {("m", "x")} and abs(estimate - b[0]) < 1e-8 and n == len(rows) and robust > 0
+    assert abs(error - math.sqrt(inverse[0, 0] * (e @ e) / (n - len(b)))) < 1e-8 and abs(r2 - 1 + e @ e / ((y - y.mean()) @ (y - y.mean()))) < 1e-8
+
+
+def test_leaving_one_county_out_equals_refitting(uneven):
+    frame, rows = uneven
+    flagged = frame.withColumn("tariff", F.col("county").isin("c01", "c05").cast("int"))
+    found = table(analysis.leave_one_county_out(flagged, ModelSpec("m", "y", ("x",)), "x"), "state", "county")
+    assert set(found) == {("QA", "c01"), ("QA", "c05")}
+    for (_, county), (n, estimate, robust) in found.items():
+        kept = [r for r in rows if r[1] != county]
+        design, inverse, b, e, _ = dense_fit(kept)
+        meat = design.T @ (design * (e**2)[:, None])
+        assert n == len(kept) and abs(estimate - b[0]) < 1e-8
+        assert abs(robust - math.sqrt((inverse @ meat @ inverse)[0, 0] * n / (n - len(b)))) < 1e-8
 
 
 def test_two_way_demean_equals_projection(spark):

@@ -114,11 +114,10 @@ def test_tests_match_dense_fit(fitted):
 
 def test_effects_and_residual_laws(fitted):
     fit, dense = fitted
-    levels = fit.entity_effects()
-    base = levels[0][-1]
-    assert base == pytest.approx(dense["intercept"], rel=1e-8)
-    for state, county, level in levels[1:]:
-        assert level - base == pytest.approx(dense["effects"][(state, county)], rel=1e-6, abs=1e-8)
+    levels = sorted(tuple(r) for r in fit.entity_effects().collect())
+    assert levels[0][2] == 0 and all(base == pytest.approx(dense["intercept"], rel=1e-8) for *_, base in levels)
+    for state, county, effect, _ in levels[1:]:
+        assert effect == pytest.approx(dense["effects"][(state, county)], rel=1e-6, abs=1e-8)
     res = fit.residuals().toPandas()
     assert res.groupby(["state", "county"])["residual"].sum().abs().max() < 1e-9
     assert res.groupby("year")["residual"].sum().abs().max() < 1e-9
