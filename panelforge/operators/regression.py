@@ -703,6 +703,45 @@ class FixedEffectsFit:
             out.append((*key, f.n, float(f.full[j]) if known else None, math.sqrt(variance.get(i, 0.0) * f.n / dof) if known else None))
         return out
 
+    def break_fits(self, breaks: Sequence[int]) -> dict[int, tuple[tuple[int, float], tuple[int, float]]]:
+        """(rank, residual sum of squares) of the model before and from each of ``breaks`` on, fitted apart.
+
+        Sums of squares within the entities of a part are those of its rows less those of its entity
+        means.  The former add up over periods; the latter need one running sum per entity and break, so
+        two passes serve all breaks.  As entity sums over all periods are 0, both parts share one sum.
+        """
+        columns = [*self.zt, "_yt"]
+        raw = {key[0]: g[0] for key, g in cross_moments(self.demeaned, columns, [None], [self.time]).items()}
+        periods = self.demeaned.groupBy(*self.entity, self.time, "_n").agg(*[F.sum(c).alias(c) for c in columns], F.count("*").alias("_rows"))
+        later = F.filter(F.lit(list(breaks)), lambda b: b > F.col(self.time))
+        before = periods.withColumn("_break", F.explode(later)).groupBy(*self.entity, "_n", "_break")
+        before = before.agg(*[F.sum(c).alias(c) for c in columns], F.sum("_rows").alias("_rows"))
+        rest = F.col("_n") - F.col("_rows")
+        before = before.withColumns({"_w1": 1.0 / F.col("_rows"), "_w2": F.when(rest > 0, 1.0 / rest).otherwise(0.0), "_ends": (rest == 0).cast("int")})
+        before = before.persist(StorageLevel.MEMORY_AND_DISK)
+        means = {key[0]: g for key, g in cross_moments(before, columns, ["_w1", "_w2"], ["_break"]).items()}
+        entities = {r["_break"]: (r["n"], r["ended"]) for r in before.groupBy("_break").agg(F.count("*").alias("n"), F.sum("_ends").alias("ended")).collect()}
+        before.unpersist()
+        none, out = np.zeros((len(columns), len(columns))), {}
+        for b in breaks:
+            started, ended = entities.get(b, (0, 0))
+            first, second = means.get(b, (none, none))
+            parts = (
+                (started, sum((g for t, g in raw.items() if t < b), none), first),
+                (self.solution.entities - ended, sum((g for t, g in raw.items() if t >= b), none), second),
+            )
+            out[b] = tuple(self._part_fit(count, rows, between) for count, rows, between in parts)
+        return out
+
+    @staticmethod
+    def _part_fit(entities: int, rows: np.ndarray, between: np.ndarray) -> tuple[int, float]:
+        g = rows - between
+        constant = np.diag(g) <= 1e-12 * np.diag(rows)
+        g[constant], g[:, constant] = 0.0, 0.0
+        fit = ordered_solve(g[:-1, :-1], g[:-1, -1])
+        explained = float(fit.coefficients @ g[fit.kept, -1]) if fit.kept else 0.0
+        return entities + len(fit.kept), max(float(g[-1, -1]) - explained, 0.0)
+
 
 def purge_fixed_effects(
     df: DataFrame,

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.operators.distributions import f_upper
+from panelforge.operators.panel import all_present
 from panelforge.operators.regression import FixedEffectsFit, ModelSpec, purge_fixed_effects
 from panelforge.plans.panel import panel_from_folder
 
@@ -27,6 +29,8 @@ MODELS = (EQ1, EQ2)
 MODEL_VARIABLES = ["emissions", "capacity", "tariff", "gdp", "consumption", "white", "dem", "max_tm"]
 DEFAULT_KEEP = "tariff|gdp|consumption|white|dem|capacity|max_tm|min_tm"
 ENTITY = ("state", "county")
+PERIOD_BLOCKS = ((2010, 2013), (2014, 2017), (2018, 2020))
+BREAK_YEARS = tuple(range(2011, 2021))
 
 COEFFICIENT_SCHEMA = "model string, term string, estimate double, std_error double, t_value double, p_value double"
 
@@ -195,9 +199,72 @@ def leave_one_county_out(panel: DataFrame, spec: ModelSpec = EQ1, term: str = "t
     return _frame(panel.sparkSession, rows, "state string, county string, n bigint, estimate double, robust_std_error double")
 
 
+def panel_model_by_period(panel: DataFrame, blocks: Sequence[tuple[int, int]] = PERIOD_BLOCKS, spec: ModelSpec = EQ1) -> DataFrame:
+    """``spec`` fitted apart on each block of years, one row per block and slope."""
+    out = []
+    for first, last in blocks:
+        fit = FixedEffectsFit(panel.where(F.col("year").between(first, last)), spec, ENTITY, "year")
+        try:
+            out += [(first, last, te.term, te.n, te.k, te.estimate, te.std_error, te.robust_std_error, te.p_value(True)) for te in fit.slope_table()]
+        finally:
+            fit.release()
+    return _frame(
+        panel.sparkSession, out,
+        "first_year int, last_year int, term string, n bigint, k int, estimate double, std_error double, robust_std_error double, p_value double",
+    )
+
+
+def structural_break_test(fits: ModelFits, breaks: Sequence[int] = BREAK_YEARS) -> list[tuple]:
+    """Chow test of each model at each possible break year."""
+    out = []
+    for fit in fits:
+        for year, ((k1, rss1), (k2, rss2)) in fit.break_fits(breaks).items():
+            df1, df2, rest = k1 + k2 - fit.k, fit.n - k1 - k2, rss1 + rss2
+            statistic = (fit.rss - rest) / df1 / (rest / df2) if df1 >= 1 and df2 >= 1 and rest > 0 else None
+            out.append((fit.spec.name, year, statistic, df1, df2, f_upper(statistic, df1, df2)))
+    return out
+
+
+def tariff_event_study(panel: DataFrame, models: Sequence[ModelSpec] = MODELS, flag: str = "tariff") -> DataFrame:
+    """Each model with the flag replaced by one indicator per year before and after a county's first flagged year.
+
+    The year before the start is the baseline; counties never flagged stay in with all indicators 0.
+    """
+    out = []
+    starts = panel.where(F.col(flag) == 1).groupBy(*ENTITY).agg(F.min("year").alias("_start"))
+    timed = panel.join(starts, list(ENTITY), "left").withColumn("_event", F.col("year") - F.col("_start"))
+    for spec in models:
+        others = tuple(r for r in spec.regressors if r != flag)
+        used = timed.where(all_present([spec.response, *spec.regressors, *ENTITY, "year"]))
+        counts = used.where("_event is not null").groupBy("_event").agg(F.count_distinct(*ENTITY).alias("n")).collect()
+        counties = dict(sorted((r["_event"], r["n"]) for r in counts))
+        names = {f"event{t}": t for t in counties if t != -1}
+        flags = {name: F.coalesce(F.col("_event") == t, F.lit(False)).cast("double") for name, t in names.items()}
+        fit = FixedEffectsFit(used.withColumns(flags) if flags else used, ModelSpec(spec.name, spec.response, (*names, *others)), ENTITY, "year")
+        try:
+            found = {names[term]: (estimate, error, p) for term, _, estimate, error, _, p in fit.clustered_slopes() if term in names}
+        finally:
+            fit.release()
+        found[-1] = (0.0, None, None)
+        out += [(spec.name, t, n, *found[t]) for t, n in counties.items()]
+    return _frame(panel.sparkSession, out, "model string, event_time int, counties bigint, estimate double, std_error double, p_value double")
+
+
 # ------------------------------------------------------- (spark, folder) jobs
 
 
+def run_panel_model_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return panel_model_by_period(panel_from_folder(spark, folder))
+
+
+def run_structural_break_test(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, structural_break_test, "model string, break_year int, statistic double, df1 int, df2 int, p_value double")
+
+
+def run_tariff_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    return tariff_event_study(panel_from_folder(spark, folder))
+
+
 def _report(spark: SparkSession, folder: str, build, schema: str) -> DataFrame:
     fits = ModelFits.of_folder(spark, folder)
     try:

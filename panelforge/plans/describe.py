@@ -254,9 +254,28 @@ def filing_amount_quantiles_approx(emission_reports: DataFrame) -> DataFrame:
     return q.select("state", "report_year", "amounts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def county_trend_residuals(panel: DataFrame) -> DataFrame:
+    """Each panel row with its county's straight line of emissions on year, and what is left of it."""
+    y, x = F.col("emissions").cast("double"), F.col("year").cast("double")
+    known = F.when(y.isNotNull(), x)
+    one_year = F.min(known) == F.max(known)
+    lines = panel.groupBy("state", "county").agg(
+        F.when(one_year, 0.0).otherwise(F.regr_slope(y, x)).alias("slope"), F.avg(y).alias("_mean"), F.avg(known).alias("_middle")
+    )
+    on = F.col("p.state").eqNullSafe(F.col("l.state")) & F.col("p.county").eqNullSafe(F.col("l.county"))
+    trend = F.col("_mean") + F.col("slope") * (x - F.col("_middle"))
+    return panel.alias("p").join(lines.alias("l"), on).select(
+        "p.state", "p.county", "year", y.alias("emissions"), "slope", trend.alias("trend"), (y - trend).alias("residual")
+    )
+
+
 # ------------------------------------------------------- (spark, folder) jobs
 
 
+def run_county_trend_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    return county_trend_residuals(panel_from_folder(spark, folder))
+
+
 def run_panel_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return panel_column_profile(panel_from_folder(spark, folder))
 

@@ -233,6 +233,27 @@ def clean_header_names(headers: DataFrame) -> DataFrame:
 # ------------------------------------------------------- (spark, folder) jobs
 
 
+def facility_year_matrix(emission_reports: DataFrame, rejects: str, fail: bool = False, first: int = c.FIRST_YEAR, last: int = c.LAST_YEAR) -> DataFrame:
+    """One row per state and facility name, one column per year; a year with several filings is rejected.
+
+    All filings of rejected cells are written to the new folder ``rejects``; with ``fail`` they stop the run.
+    """
+    filings = emission_reports.where(F.col("report_year").between(first, last))
+    amount = parse_decimal("co2_emissions_metric_tons")
+    cells = filings.groupBy("state", "plant_name", "report_year").agg(F.count("*").alias("filings"), F.max(amount).alias("amount"))
+    several = cells.where("filings > 1").select("state", "plant_name", "report_year")
+    same = lambda name: F.col(f"f.{name}").eqNullSafe(F.col(f"s.{name}"))
+    filings.alias("f").join(several.alias("s"), same("report_year") & same("state") & same("plant_name"), "left_semi").write.parquet(rejects)
+    if fail and not emission_reports.sparkSession.read.parquet(rejects).isEmpty():
+        raise ValueError(f"some facilities have several filings for one year; see {rejects}")
+    by_year = [F.max(F.when((F.col("report_year") == y) & (F.col("filings") == 1), F.col("amount"))).alias(f"y{y}") for y in range(first, last + 1)]
+    return cells.groupBy("state", "plant_name").agg(*by_year, F.count_if(F.col("filings") > 1).cast("int").alias("rejected_cells"))
+
+
+def run_facility_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return facility_year_matrix(SourceTables(spark, folder).emission_reports, new_work_folder(spark, "facility-rejects"))
+
+
 def run_emission_amount_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_folder(spark, "emission-amounts")
     return quarantine_amounts(spark, SourceTables(spark, folder).emission_reports, out)

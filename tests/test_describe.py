@@ -189,3 +189,58 @@ def test_states_without_complete_rows_keep_a_row(uneven, spark):
     empty = spark.createDataFrame([("QC", "lone", 2010, None, 1.0, 0.0)], frame.schema)
     rows = {r.state: r for r in analysis.state_tariff_effects(frame.unionByName(empty), ModelSpec("m", "y", ("x",)), "x").collect()}
     assert set(rows) == {"QA", "QB", "QC"} and (rows["QC"].n, rows["QC"].estimate) == (0, None)
+
+
+def test_trend_residuals(panel, spark):
+    more = spark.createDataFrame([("QA", "Cedar", y, float(v) if v is not None else None) for y, v in [(2010, 1), (2011, 5), (2013, 3), (2014, None)]] + [("QA", "Elm", 2010, 7.0), ("QA", "Fir", 2010, None)], "state string, county string, year int, emissions double")
+    found = table(describe.county_trend_residuals(more), "state", "county", "year")
+    slope, start = np.polyfit([2010 - 2010, 1, 3], [1, 5, 3], 1)
+    for year, value in [(2010, 1), (2011, 5), (2013, 3)]:
+        trend = start + slope * (year - 2010)
+        assert np.allclose(found["QA", "Cedar", year], (value, slope, trend, value - trend))
+    assert found["QA", "Cedar", 2014][3] is None and found["QA", "Elm", 2010] == (7.0, 0.0, 7.0, 0.0) and found["QA", "Fir", 2010] == (None, None, None, None)
+
+
+def dense_rss(rows):
+    if not rows:
+        return 0, 0.0
+    design, y = dense_design(rows), np.array([r[3] for r in rows])
+    left = y - design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    return int(np.linalg.matrix_rank(design)), float(left @ left)
+
+
+def dense_design(rows):
+    counties, years = sorted({r[1] for r in rows}), sorted({r[2] for r in rows})
+    return np.array([[r[4]] + [r[1] == c for c in counties] + [r[2] == t for t in years[1:]] for r in rows], float)
+
+
+def test_structural_breaks_and_periods_equal_separate_fits(uneven):
+    frame, rows = uneven
+    fits = analysis.ModelFits(frame, [ModelSpec("m", "y", ("x",))])
+    found = {year: (statistic, df1, df2, p) for _, year, statistic, df1, df2, p in analysis.structural_break_test(fits, range(2010, 2019))}
+    k, rss = dense_rss(rows)
+    for year, (statistic, df1, df2, p) in found.items():
+        (k1, rss1), (k2, rss2) = dense_rss([r for r in rows if r[2] < year]), dense_rss([r for r in rows if r[2] >= year])
+        assert (df1, df2) == (k1 + k2 - k, len(rows) - k1 - k2)
+        if df1 > 0 and df2 > 0:
+            assert abs(statistic - (rss - rss1 - rss2) / df1 / ((rss1 + rss2) / df2)) < 1e-6 * abs(statistic) and 0 <= p <= 1
+        else:
+            assert statistic is None
+    periods = table(analysis.panel_model_by_period(frame, [(2010, 2013), (2030, 2031)], ModelSpec("m", "y", ("x",))), "first_year", "term")
+    part = [r for r in rows if r[2] <= 2013]
+    assert periods[2030, "x"] == (2031, 0, 0, None, None, None, None) and periods[2010, "x"][1:3] == (len(part), dense_rss(part)[0])
+
+
+def test_event_study(uneven):
+    frame, rows = uneven
+    starts = {"c01": 2012, "c04": 2014}
+    flagged = frame.withColumn("tariff", ((F.col("county") == "c01") & (F.col("year") >= 2012) | (F.col("county") == "c04") & (F.col("year") >= 2014)).cast("int"))
+    found = table(analysis.tariff_event_study(flagged, [ModelSpec("m", "y", ("tariff", "x"))]), "model", "event_time")
+    first = {c: min(r[2] for r in rows if r[1] == c and r[2] >= t) for c, t in starts.items()}
+    times = sorted({r[2] - first[r[1]] for r in rows if r[1] in first})
+    assert [t for _, t in sorted(found)] == times and found["m", -1][1:] == (0.0, None, None)
+    events = [t for t in times if t != -1]
+    design = np.hstack([np.array([[r[1] in first and r[2] - first[r[1]] == t for t in events] for r in rows], float), dense_design(rows)])
+    if np.linalg.matrix_rank(design) == design.shape[1]:
+        b = np.linalg.lstsq(design, np.array([r[3] for r in rows]), rcond=None)[0]
+        assert np.allclose([found["m", t][1] for t in events], b[: len(events)], atol=1e-6)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from panelforge.plans import describe, quality
 from panelforge.session import new_work_folder
 
@@ -47,3 +49,15 @@ def test_filing_quantiles(spark):
     filings = spark.createDataFrame([(2010, "p", "QA", str(i), None) for i in range(1, 101)] + [(2011, "p", "QA", "W", None)], FILINGS)
     (row,) = describe.filing_amount_quantiles_approx(filings).collect()
     assert (row.amounts, row.p50, row.p90, row.p99) == (100, 50.0, 90.0, 99.0)
+
+
+def test_facility_matrix_rejects_cells_with_several_filings(spark):
+    rows = [(2010, "a", "5"), (2011, "a", "x"), (2012, "a", "1"), (2012, "a", "1"), (2012, None, "1,000"), (2013, None, None), (2013, None, None), (2009, "b", "1")]
+    filings = spark.createDataFrame([(y, n, "QA", t, None) for y, n, t in rows], FILINGS)
+    folder = new_work_folder(spark, "matrix-test")
+    found = {r.plant_name: r for r in quality.facility_year_matrix(filings, folder).collect()}
+    assert set(found) == {"a", None} and (found["a"].y2010, found["a"].y2011, found["a"].y2012, found["a"].rejected_cells) == (5.0, None, None, 1)
+    assert (found[None].y2012, found[None].y2013, found[None].rejected_cells) == (1000.0, None, 1)
+    assert spark.read.parquet(folder).count() == 4
+    with pytest.raises(ValueError, match="several filings"):
+        quality.facility_year_matrix(filings, new_work_folder(spark, "matrix-test"), fail=True)
