@@ -355,8 +355,11 @@ class FixedEffectsFit:
         """
         sol = self.solution
         names = [f"_k{i}" for i in range(len(sol.kept))]
-        scores = self.residual_table().groupBy(*self.entity).agg(*[F.sum(F.col(k) * F.col("_e")).alias(k) for k in names])
-        found = cross_moments(scores, names).get(()) if names else None
+        # Kept apart from what follows: the optimiser's search through so long a residual grows with every term.
+        scores = self.residual_table().select(*self.entity, *[(F.col(k) * F.col("_e")).alias(k) for k in names]).persist(StorageLevel.MEMORY_AND_DISK)
+        scores_by_entity = scores.groupBy(*self.entity).agg(*[F.sum(k).alias(k) for k in names])
+        found = cross_moments(scores_by_entity, names).get(()) if names else None
+        scores.unpersist()
         errors, g, dof = {}, sol.entities, sol.n - sol.k
         if found and g > 1 and dof > 0:
             v = sol.inverse @ found[0] @ sol.inverse * (g / (g - 1) * (sol.n - 1) / dof)
