@@ -85,6 +85,10 @@ def filing_totals(emission_reports: DataFrame, first: int = FIRST_YEAR, last: in
     )
 
 
+#: Join keys over which a year's plant codes without a name are spread.
+UNNAMED_SLICES = 64
+
+
 def code_totals(codes: DataFrame, plant_crosswalk: DataFrame, totals: DataFrame) -> DataFrame:
     """Per (report_year, plant_code) in ``codes``: emissions and matched filings.
 
@@ -99,12 +103,13 @@ def code_totals(codes: DataFrame, plant_crosswalk: DataFrame, totals: DataFrame)
         "name_rows", F.coalesce(F.col("name_rows"), F.lit(1))
     )
     named = coded.where("plant_name is not null").join(totals, ["report_year", "plant_name"], "left")
-    # One total a year has no name; as a map it meets the many unnamed codes without a shuffle on one key.
-    entry = F.struct("report_year", F.struct("amount_sum", "filings"))
-    unnamed_totals = totals.where("plant_name is null").agg(F.map_from_entries(F.collect_list(entry)).alias("by_year"))
-    unnamed = coded.where("plant_name is null").join(unnamed_totals).withColumn("total", F.col("by_year")[F.col("report_year")])
+    # One total a year has no name: repeated for each slice, it meets the many unnamed codes on many keys.
+    slices = F.explode(F.sequence(F.lit(0), F.lit(UNNAMED_SLICES - 1))).alias("_slice")
+    unnamed_totals = totals.where("plant_name is null").select("report_year", "amount_sum", "filings", slices)
+    unnamed = coded.where("plant_name is null").withColumn("_slice", F.pmod(F.hash("plant_code"), F.lit(UNNAMED_SLICES)))
+    unnamed = unnamed.join(unnamed_totals, ["report_year", "_slice"], "left")
     columns = ["report_year", "plant_code", "name_rows"]
-    matched = named.select(*columns, "amount_sum", "filings").unionByName(unnamed.select(*columns, "total.amount_sum", "total.filings"))
+    matched = named.select(*columns, "amount_sum", "filings").unionByName(unnamed.select(*columns, "amount_sum", "filings"))
     return matched.groupBy("report_year", "plant_code").agg(
         F.sum(F.col("name_rows") * F.col("amount_sum")).alias("emissions"),
         F.sum(F.col("name_rows") * F.coalesce(F.col("filings"), F.lit(0))).alias("filings"),
