@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.llm.decontamination import find_benchmark_text
-from panelforge.llm.language_id import UNKNOWN, fit_language_model, identify_language
+from panelforge.llm.language_id import UNKNOWN, fit_language_model, has_letter, identify_language
 from panelforge.llm.sharding import SHARDS, assign_shards, number_in_shards
 from panelforge.llm.shingle_join import JaccardRule, keep_one_of_each_component
 from panelforge.llm.source_mixing import repeat_by_mix
@@ -19,8 +19,14 @@ from panelforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language: null texts and those without a letter."""
-    found = identify_language(docs, fit_language_model(docs), out="__language")
+    """Drop documents in no known language: null texts and those without a letter.
+
+    Where no document is labelled, there is no model to name languages, and all other texts stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(has_letter())
+    found = identify_language(docs, model, out="__language")
     return found.where(found["__language.lang"] != UNKNOWN).select(docs.columns)
 
 

@@ -139,6 +139,11 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
     return LanguageModel(x, [languages[i] for i in order])
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(documents: DataFrame, model: LanguageModel | None, text: str = "text", out: str = "language") -> DataFrame:
     """Add struct ``out`` (lang, score, ambiguous) predicted from the whole text alone.
 
@@ -162,9 +167,8 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, text: s
             [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_())], names=["lang", "score", "ambiguous"]
         )
 
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     guess = predict.asNondeterministic()(F.col(text))
-    return documents.withColumn(out, guess).withColumn(out, F.when(has_letter, F.col(out)).otherwise(unknown))
+    return documents.withColumn(out, guess).withColumn(out, F.when(has_letter(text), F.col(out)).otherwise(unknown))
 
 
 def language_report(documents: DataFrame) -> DataFrame:

@@ -18,3 +18,9 @@ def test_stages_drop_copies_leaks_and_texts_without_letters(spark, tmp_path, doc
     kept = {r.doc_id for r in rows}
     assert not kept & {101, 102, 103, 104, 110, 200, 201, 202} and kept <= {*range(60), 100}
     assert len(kept) > 50 and {r.shard for r in rows} <= set(range(40)) and set(documents_schema.replace(" long", "").replace(" string", "").split(", ")) <= set(rows[0].asDict())
+
+
+def test_texts_stay_when_no_language_is_labelled(spark, documents_schema):
+    docs = [(1, "some words", None, "s0", 10), (2, None, None, "s0", 0), (3, "12 34", None, "s0", 5), (4, "été", None, "s1", 3)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(docs, documents_schema), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 4} and kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
