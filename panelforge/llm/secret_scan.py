@@ -3,15 +3,19 @@
 A long token is taken for text in base 16, 32 or 64, whichever its characters allow, and tested for
 what random text in that base would show: characters used evenly (chi-squared), as many runs of
 low and high characters as chance gives, and no correlation of neighbours.  Its score is the worst of
-the three deviations, so random tokens score low.  How low ordinary words of that length come is read off
-the corpus itself: tokens of letters alone serve as the background.  For each base and length band the
-limit is set as high as the tests and the wanted share of false discoveries allow; without enough
-background, none is set.
+the three deviations, so random tokens score low.
+
+Short words can pass these tests too.  So each token is also weighed as ordinary text: words, numbers and
+signs in a row, with letters as frequent as in English.  A token that is 2^b times as likely in random
+text as in ordinary text has b bits of evidence, and ordinary text gets that many with a chance of at most
+2^-b.  With these chances as p-values, the limit for all tokens keeps the share of false discoveries
+(Benjamini-Hochberg).  Nothing is learnt from the corpus, so a table with a single token has a limit too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,15 @@ ALPHABETS = {
 FALSE_DISCOVERIES = 0.05
 #: Standard deviations within which nearly all random tokens pass every test.
 PASSES = 4
-_BINS, _TOP = 4, 400
+_TOP = 1000
+#: Letters in ten thousand of English text, from a to z.
+_LETTERS = (820, 150, 280, 430, 1270, 220, 200, 610, 700, 15, 77, 400, 240, 670, 750, 190, 10, 600, 630, 910, 280, 98, 240, 15, 200, 7)
+#: Bits of a character of ALPHABETS[64] in ordinary text; a tenth of the letters is taken as evenly spread.
+_CHARACTER_BITS = [-log2(0.9 * n / sum(_LETTERS) + 0.1 / 26) for n in _LETTERS] * 2 + [log2(10)] * 10 + [1.0] * 2
+#: Pieces of ordinary text: a word, an abbreviation, a number, signs.  Their kind and their end take bits as well.
+_PIECE = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/]+"
+_GOES_ON = 0.85
+_PIECE_BITS, _NEXT_BITS = log2(5 / (1 - _GOES_ON)), -log2(_GOES_ON)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -102,10 +114,19 @@ def deviation(token: Column, base: int) -> Column:
     return let(codes, lambda x: let(F.aggregate(x, start, add), lambda s: worst(x, s)))
 
 
+def evidence(token: Column, base: Column) -> Column:
+    """Bits by which a token is likelier in random text in ``base`` than in ordinary text."""
+    costs = F.array(*[F.lit(bits) for bits in _CHARACTER_BITS])
+    characters = F.filter(F.split(token, ""), lambda c: c != "")
+    spelled = F.aggregate(characters, F.lit(0.0), lambda total, c: total + F.get(costs, F.instr(F.lit(ALPHABETS[64]), c) - 1))
+    pieces, length = F.length(F.regexp_replace(token, _PIECE, "x")), F.length(token)
+    return spelled + pieces * _PIECE_BITS + (length - pieces) * _NEXT_BITS - length * F.log2(base)
+
+
 def random_tokens(text: Column) -> Column:
-    """Long tokens as array of (start, end, base, band, score, plain); plain ones have letters alone.
+    """Long tokens as array of (start, end, bits): whole bits of evidence, 0 if a test of randomness fails.
 
-    Digits alone are numbers and are left out.  ``band`` grows by one as the length grows by half.
+    Digits alone are numbers and are left out.
     """
     spans = F.filter(pattern_spans(text, TOKEN), lambda t: t["match"].rlike("[A-Za-z]"))
 
@@ -113,34 +134,25 @@ def random_tokens(text: Column) -> Column:
         token, lower = F.translate(t["match"], "-_", "+/"), F.lower(t["match"])
         is_hex, is_32 = lower.rlike("^[0-9a-f]+$"), t["match"].rlike("^[A-Z2-7]+$")
         score = F.when(is_hex, deviation(lower, 16)).when(is_32, deviation(token, 32)).otherwise(deviation(token, 64))
-        return F.struct(
-            t["start"].alias("start"), t["end"].alias("end"), F.when(is_hex, 16).when(is_32, 32).otherwise(64).alias("base"),
-            F.floor(F.log(F.length(token) / 20.0) / F.log(F.lit(1.5))).cast("int").alias("band"),
-            F.least(F.greatest(F.ceil(score * _BINS), F.lit(0)), F.lit(_TOP)).cast("int").alias("score"),
-            (~t["match"].rlike("[0-9]")).alias("plain"),
-        )
+        bits = F.least(F.greatest(F.floor(evidence(token, F.when(is_hex, 16).when(is_32, 32).otherwise(64))), F.lit(0)), F.lit(_TOP))
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), F.when(score <= PASSES, bits).otherwise(0).cast("int").alias("bits"))
 
     return F.transform(spans, judge)
 
 
-def score_limits(tokens: DataFrame, share: float = FALSE_DISCOVERIES) -> dict[int, int]:
-    """The highest score of a discovery for each band, from tokens (band, score, plain).
+def evidence_limit(tokens: DataFrame, share: float = FALSE_DISCOVERIES) -> int:
+    """The fewest bits of a discovery, from the bits of all tokens.
 
-    A discovery passes all tests, whatever the background.  Of the tokens with digits that score up to the limit, at most ``share`` are expected to be words,
-    judged by how many plain tokens score as low.  The counts brought here are few: bands by scores.
+    Of n tokens of ordinary text, at most n / 2^bits are expected to reach the limit; these may be ``share``
+    of all that do.  The counts brought here are few: one for each number of bits.
     """
-    counts: dict[int, dict[int, list[int]]] = {}
-    for band, score, plain, n in tokens.groupBy("band", "score", "plain").count().collect():
-        counts.setdefault(band, {}).setdefault(score, [0, 0])[plain] += n
-    limits = {}
-    for band, scores in counts.items():
-        mixed, words = (sum(c[i] for c in scores.values()) for i in (0, 1))
-        below = [0, 0]
-        for score in sorted(s for s in scores if s <= PASSES * _BINS):
-            below = [a + b for a, b in zip(below, scores[score], strict=True)]
-            if below[0] and (1 + below[1]) / (1 + words) * mixed <= share * below[0]:
-                limits[band] = score
-    return limits
+    counts = dict(tokens.groupBy("bits").count().collect())
+    limit, reached = _TOP + 1, 0
+    for bits in sorted(counts, reverse=True):
+        reached += counts[bits]
+        if sum(counts.values()) * 2.0**-bits <= share * reached:
+            limit = bits
+    return limit
 
 
 def find_secrets(documents: DataFrame, text: str = "text", out: str = "secrets") -> DataFrame:
@@ -159,11 +171,9 @@ def find_secrets(documents: DataFrame, text: str = "text", out: str = "secrets")
     known = F.concat(*[listed(pattern_spans(content, p, least, group), i, kind) for i, (kind, p, least, group) in enumerate(FORMATS)])
     tokens, result = f"__tokens_{out}", [c for c in documents.columns if c not in (text, out)]
     found = documents.select(*result, known.alias(out), random_tokens(content).alias(tokens)).checkpoint()
-    limits = score_limits(found.select(F.explode(tokens).alias("t")).select((F.col("t.band") * 100 + F.col("t.base")).alias("band"), "t.score", "t.plain"))
-    levels = F.create_map(*[F.lit(x) for pair in (limits or {-1: -1}).items() for x in pair])
-    allowed = lambda t: F.coalesce(levels[t["band"] * 100 + t["base"]], F.lit(-1))
+    limit = evidence_limit(found.select(F.explode(tokens).alias("t")).select("t.bits"))
     free = lambda t: ~F.exists(out, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    added = F.filter(tokens, lambda t: ~t["plain"] & (t["score"] <= allowed(t)) & free(t))
+    added = F.filter(tokens, lambda t: (t["bits"] >= limit) & free(t))
     return found.withColumn(out, F.array_sort(F.concat(out, listed(added, len(FORMATS), RANDOM)))).drop(tokens)
 
 

@@ -48,5 +48,14 @@ def test_random_tokens_stand_out_from_words(spark):
     assert sum(r.n_random for i, r in rows.items() if i not in keys) <= 3
 
 
+def test_random_tokens_are_found_without_other_tokens(spark):
+    keys = ["9F3C07B1E85D42A6F01B7C9E3D5A8240", "kQzWvXbTjHgRpLxYcNfMsVdK", "q7Zt0XvB3nLw9KfR2yHc+8Ds", "MZ4XK7TQ2VJ6WPHB5RGY3LDN"]
+    words = ["internationalizationservice", "getUserNameFromDatabase", "MAXIMUM_CONNECTION_COUNT", "a-title-of-some-length-2024"]
+    for key in keys:
+        assert [r.n_random for r in secret_report(spark.createDataFrame([(1, f"see {key} now")], "doc_id long, text string")).collect()] == [1]
+    rows = secret_report(spark.createDataFrame(list(enumerate(keys + words)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if r.n_random} == set(range(len(keys)))
+
+
 def test_no_documents(spark):
     assert secret_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
