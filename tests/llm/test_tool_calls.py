@@ -56,3 +56,19 @@ def test_long_chains_come_in_order(spark):
     rows = [(7, i, "assistant", asked(call(str(i), "say", {"text": {"$result": str(i + 1)} if i < 5 else "end"}))) for i in range(6)]
     assert [r.call_id for r in run(spark, rows)] == list("543210")
     assert run(spark, rows[:0]) == []
+
+
+def test_ids_used_again_name_other_calls(spark):
+    say = lambda text: call("call_0", "say", {"text": text})
+    rows = [
+        (1, 1, "assistant", asked(say("a"))), (1, 2, "tool", answer("call_0", "A")),
+        (1, 3, "assistant", asked(say("b"))),
+        (1, 300, "assistant", asked(say({"$result": "call_0"}), say("d"))), (1, 500, "tool", answer("call_0", "C")), (1, 501, "tool", answer("call_0", "D")),
+        (1, 502, "tool", answer("call_0", "again")), (2, 1, "tool", answer("call_0", "none")), (2, 2, "assistant", asked(say("e"))), (2, 2, "assistant", asked(say("e"))),
+        (3, 1, "assistant", asked(say("f"))), (3, 2, "assistant", asked(say({"$result": "call_0"}))),
+    ]
+    found = [(r.conv_id, r.turn, r.result_turn, r.status, r.copies) for r in run(spark, rows)]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, 2, "linked", 1), (1, 3, None, "unanswered", 1), (1, 300, 500, "linked", 1), (1, 300, 501, "linked", 1), (1, None, 502, "repeated result", 1),
+        (2, None, 1, "orphan result", 1), (2, 2, None, "unanswered", 2), (3, 1, None, "unanswered", 1), (3, 2, None, "unanswered", 1),
+    ], key=str)
