@@ -206,7 +206,7 @@ def run_build_panel(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_work_folder(spark, "build-panel")
     stored = store_panel(spark, SourceTables(spark, folder), out)
-    _STORED[(id(spark), _input_signature(spark, folder))] = out
+    _STORED.setdefault(spark, {})[_input_signature(spark, folder)] = out
     return stored
 
 

@@ -96,3 +96,10 @@ def test_csv_keeps_outer_blanks(spark):
     rows = spark.createDataFrame([("Alder ", 1), (" Birch", 1)], "county string, year int")
     sinks.write_partitioned(rows, out, ["year"], fmt="csv")
     assert {r.county for r in spark.read.option("header", True).csv(out).collect()} == {"Alder ", " Birch"}
+
+
+def test_built_panel_is_stored_and_used_again(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    built = P.run_build_panel(spark, folder)
+    assert built.columns == P.PANEL_COLUMNS and built.count() > 0
+    assert P.panel_from_folder(spark, folder).inputFiles() == built.inputFiles()
