@@ -179,6 +179,15 @@ def plant_emissions_rollup(
     )
 
 
+def plant_counties(county_list: DataFrame, plant_registry: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """(plant_code, year, state, county) for plant-years listed in a known county, the first by name if in several."""
+    listed = county_list.select("state", strip_suffix("county_name", " County").alias("county"))
+    listed = listed.withColumn("ckey", name_key("county")).distinct()
+    rows = plant_registry.where(F.col("report_year").between(first, last)).select("plant_code", "report_year", "state", name_key("county").alias("ckey"))
+    found = rows.join(listed, ["state", "ckey"]).groupBy("plant_code", F.col("report_year").cast("int").alias("year"))
+    return found.agg(F.min(F.struct("state", "county")).alias("at")).select("plant_code", "year", "at.*")
+
+
 # ------------------------------------------------------------------ other sources
 
 
