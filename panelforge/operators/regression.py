@@ -45,6 +45,7 @@ from panelforge.operators import distributions as dist
 from panelforge.operators.linalg import ordered_solve
 from panelforge.operators.moments import cross_moments
 from panelforge.operators.panel import all_present
+from panelforge.operators.quantiles import exact_quantiles
 from panelforge.session import ensure_checkpoint_dir
 
 
@@ -446,8 +447,7 @@ class FixedEffectsFit:
 
     def residual_quantiles(self, probabilities: Sequence[float]) -> list[float | None]:
         """Residual quantiles, linearly interpolated between order statistics."""
-        row = self.demeaned.agg(F.percentile(self.residual_column(), list(probabilities)).alias("q")).first()
-        return list(row["q"]) if row["q"] is not None else [None] * len(probabilities)
+        return exact_quantiles(self.demeaned.select(self.residual_column().alias("residual")), ["residual"], probabilities)[0]
 
     # ---------------------------------------------------------- Durbin-Watson
 

@@ -1,10 +1,9 @@
 """Descriptive reports on the panel and on the plant emissions behind it.
 
 All are single aggregations or windows over county-year or plant-year rows.
-Exact quantiles (``percentile``) are used where a report promises order
-statistics; they hold one column's distinct values in memory, which suits the
-panel (counties x years).  ``*_approx`` reports use ``percentile_approx`` and
-``approx_count_distinct`` sketches, whose memory does not grow with the rows.
+Where a report promises order statistics, ``exact_quantiles`` finds them by rank
+without gathering a column.  ``*_approx`` reports use ``percentile_approx`` and
+``approx_count_distinct`` sketches, which need a single pass.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.numbers import parse_decimal
 from panelforge.functions.text import name_key
 from panelforge.operators import distributions as dist
+from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.regression import purge_fixed_effects
 from panelforge.plans import cleaning as c
 from panelforge.plans.panel import MEASURES, panel_from_folder
@@ -36,15 +36,14 @@ def panel_column_profile(panel: DataFrame, columns: Sequence[str] = PROFILE_COLU
         v = F.col(col).cast("double")
         aggs += [
             F.min(v).alias(f"min{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.avg(v).alias(f"mean{i}"),
             F.max(v).alias(f"max{i}"),
             F.count_if(v.isNull()).alias(f"nulls{i}"),
         ]
     row = panel.agg(*aggs).first()
+    quartiles = exact_quantiles(panel, columns, [0.25, 0.5, 0.75])
     rows = []
-    for i, col in enumerate(columns):
-        q = row[f"q{i}"] or [None, None, None]
+    for i, (col, q) in enumerate(zip(columns, quartiles, strict=True)):
         rows.append((col, row[f"min{i}"], q[0], q[1], row[f"mean{i}"], q[2], row[f"max{i}"], row[f"nulls{i}"]))
     return panel.sparkSession.createDataFrame(
         rows,
@@ -62,14 +61,14 @@ def panel_summary_stats(panel: DataFrame, columns: Sequence[str] = MEASURES) ->
             F.max(v).alias(f"max{i}"),
             F.min(v).alias(f"min{i}"),
             F.avg(v).alias(f"mean{i}"),
-            F.percentile(v, 0.5).alias(f"median{i}"),
             F.stddev_samp(v).alias(f"sd{i}"),
         ]
     row = panel.agg(*aggs).first()
+    medians = exact_quantiles(panel, columns, [0.5])
     rows = [
-        (col, row[f"n{i}"], row[f"max{i}"], row[f"min{i}"], row[f"mean{i}"], row[f"median{i}"],
+        (col, row[f"n{i}"], row[f"max{i}"], row[f"min{i}"], row[f"mean{i}"], median,
          row[f"sd{i}"] if row[f"n{i}"] >= 2 else None)
-        for i, col in enumerate(columns)
+        for i, (col, (median,)) in enumerate(zip(columns, medians, strict=True))
     ]
     return panel.sparkSession.createDataFrame(
         rows, "column_name string, n bigint, max double, min double, mean double, median double, sd double"
