@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators.distributions import f_upper
 from panelforge.operators.panel import all_present
+from panelforge.operators.permutation import permutation_test
 from panelforge.operators.regression import FixedEffectsFit, ModelSpec, purge_fixed_effects
 from panelforge.plans.panel import panel_from_folder
 
@@ -225,6 +226,11 @@ def structural_break_test(fits: ModelFits, breaks: Sequence[int] = BREAK_YEARS)
     return out
 
 
+def tariff_permutation_test(fits: ModelFits, flag: str = "tariff", draws: int = 999, seed: int = 1) -> list[tuple]:
+    """The tariff effect of each model against those after dealing tariff histories to counties at random."""
+    return [(fit.spec.name, *permutation_test(fit, fits.panel, flag, draws, seed)) for fit in fits]
+
+
 def tariff_event_study(panel: DataFrame, models: Sequence[ModelSpec] = MODELS, flag: str = "tariff") -> DataFrame:
     """Each model with the flag replaced by one indicator per year before and after a county's first flagged year.
 
@@ -261,6 +267,10 @@ def run_structural_break_test(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, structural_break_test, "model string, break_year int, statistic double, df1 int, df2 int, p_value double")
 
 
+def run_tariff_permutation_test(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(spark, folder, tariff_permutation_test, "model string, estimate double, draws bigint, p_value double")
+
+
 def run_tariff_event_study(spark: SparkSession, folder: str) -> DataFrame:
     return tariff_event_study(panel_from_folder(spark, folder))
 
