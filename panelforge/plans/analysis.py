@@ -275,6 +275,22 @@ def run_tariff_event_study(spark: SparkSession, folder: str) -> DataFrame:
     return tariff_event_study(panel_from_folder(spark, folder))
 
 
+#: Reports that the whole study writes: how to build them and their columns.
+REPORTS = {
+    "twfe_coefficients": (twfe_coefficients, COEFFICIENT_SCHEMA),
+    "robust_coefficients": (robust_coefficients, COEFFICIENT_SCHEMA),
+    "breusch_pagan_test": (breusch_pagan_test, "model string, statistic double, df int, p_value double"),
+    "durbin_watson_test": (durbin_watson_test, "model string, scope string, statistic double, p_value double"),
+    "ramsey_reset_test": (ramsey_reset_test, "model string, statistic double, df1 int, df2 int, p_value double"),
+}
+
+
+def report(fits: ModelFits, name: str) -> DataFrame:
+    """One of REPORTS on models that are fitted already."""
+    build, schema = REPORTS[name]
+    return _frame(fits.panel.sparkSession, build(fits), schema)
+
+
 def _report(spark: SparkSession, folder: str, build, schema: str) -> DataFrame:
     fits = ModelFits.of_folder(spark, folder)
     try:
@@ -285,11 +301,11 @@ def _report(spark: SparkSession, folder: str, build, schema: str) -> DataFrame:
 
 
 def run_twfe_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, twfe_coefficients, COEFFICIENT_SCHEMA)
+    return _report(spark, folder, *REPORTS["twfe_coefficients"])
 
 
 def run_robust_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, robust_coefficients, COEFFICIENT_SCHEMA)
+    return _report(spark, folder, *REPORTS["robust_coefficients"])
 
 
 def run_robust_coefficients_clustered(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,15 +340,15 @@ def run_county_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_breusch_pagan_test(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, breusch_pagan_test, "model string, statistic double, df int, p_value double")
+    return _report(spark, folder, *REPORTS["breusch_pagan_test"])
 
 
 def run_ramsey_reset_test(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, ramsey_reset_test, "model string, statistic double, df1 int, df2 int, p_value double")
+    return _report(spark, folder, *REPORTS["ramsey_reset_test"])
 
 
 def run_durbin_watson_test(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, durbin_watson_test, "model string, scope string, statistic double, p_value double")
+    return _report(spark, folder, *REPORTS["durbin_watson_test"])
 
 
 def run_model_comparison(spark: SparkSession, folder: str, keep: str = DEFAULT_KEEP) -> DataFrame:

@@ -43,15 +43,15 @@ PANEL_SCHEMA = T.StructType(
 ATTACHED_MEASURES = ["emissions", "pop", "real_gdp", "capacity", "consumption", "white", "dem", "hdd", "cdd", "min_tm", "max_tm"]
 
 
-def cleaned_sources(t: SourceTables) -> dict[str, DataFrame]:
-    """Every cleaned source the panel needs, keyed by job name."""
+def cleaned_sources(t: SourceTables, white: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every cleaned source the panel needs, keyed by job name; ``white`` takes the place of the table ``race_survey``."""
     return {
         "plant_emissions_rollup": c.plant_emissions_rollup(t.county_list, t.plant_registry, t.plant_crosswalk, t.emission_reports),
         "population_by_year": c.population_by_year(t.population_estimates, t.county_list),
         "econ_indicator_series": c.econ_indicator_series(t.econ_series),
         "solar_complete_series": c.solar_complete_series(t.solar_output, t.county_list),
         "consumption_by_sector": c.consumption_by_sector(t.power_consumption),
-        "white_share_by_year": c.white_share_by_year(t.race_survey, t.county_list),
+        "white_share_by_year": white if white is not None else c.white_share_by_year(t.race_survey, t.county_list),
         "democrat_share_by_year": c.democrat_share_by_year(t.voter_registration),
         "degree_day_means": c.degree_day_means(t.climate_lines, t.county_list),
         "temperature_means": c.temperature_means(t.climate_lines, t.county_list),
@@ -119,16 +119,19 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return df.select(*PANEL_COLUMNS)
 
 
-def store_panel(spark: SparkSession, t: SourceTables, folder: str, overwrite: bool = False) -> DataFrame:
+def store_panel(
+    spark: SparkSession, t: SourceTables, folder: str, overwrite: bool = False, sources: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Write the cleaned sources and the panel under ``folder``; return the stored panel.
 
     ``folder/sources/<job>`` holds each cleaned source and ``folder/panel`` the
-    panel partitioned by year.  The panel is built from the stored sources.
+    panel partitioned by year.  The panel is built from the stored sources, which are
+    cleaned from ``t`` unless given.
     """
     if path_exists(spark, f"{folder}/panel") and not overwrite:
         raise FileExistsError(f"{folder}/panel exists; pass overwrite=True to replace it")
     stored = {}
-    for name, df in cleaned_sources(t).items():
+    for name, df in (sources or cleaned_sources(t)).items():
         path = f"{folder}/sources/{name}"
         mode = "overwrite" if overwrite else "errorifexists"
         df.write.mode(mode).parquet(path)
