@@ -24,6 +24,7 @@ class OrderedSolve:
     kept: list[int]
     inverse: np.ndarray  # inverse of the kept block, len(kept) x len(kept)
     coefficients: np.ndarray  # for the kept terms
+    least_left: float = 1.0  # smallest share of a term's sum of squares that earlier terms leave
 
 
 def ordered_solve(xtx: np.ndarray, xty: np.ndarray, tol: float = COLLINEARITY_TOLERANCE) -> OrderedSolve:
@@ -31,6 +32,7 @@ def ordered_solve(xtx: np.ndarray, xty: np.ndarray, tol: float = COLLINEARITY_TO
     q = xtx.shape[0]
     diag = np.diag(xtx).astype(float)
     kept: list[int] = []
+    least_left = 1.0
     for j in range(q):
         if not np.isfinite(diag[j]) or diag[j] <= 0.0:
             continue
@@ -46,6 +48,7 @@ def ordered_solve(xtx: np.ndarray, xty: np.ndarray, tol: float = COLLINEARITY_TO
             left = 1.0 - float(w @ w)
         except np.linalg.LinAlgError:
             left = 0.0
+        least_left = min(least_left, left)
         if left > tol:
             kept.append(j)
     if not kept:
@@ -56,4 +59,4 @@ def ordered_solve(xtx: np.ndarray, xty: np.ndarray, tol: float = COLLINEARITY_TO
     inverse = inv_scaled / np.outer(scale, scale)
     inverse = (inverse + inverse.T) / 2.0
     coefficients = inverse @ xty[kept]
-    return OrderedSolve(kept, inverse, coefficients)
+    return OrderedSolve(kept, inverse, coefficients, least_left)

@@ -46,9 +46,14 @@ from panelforge.operators.linalg import ordered_solve
 from panelforge.operators.moments import cross_moments
 from panelforge.operators.panel import all_present
 from panelforge.operators.quantiles import exact_quantiles
+from panelforge.operators.triangular import solve_from_factor, triangular_factor
 from panelforge.session import ensure_checkpoint_dir
 
 
+#: Share of a term's sum of squares left by earlier terms, below which moments lose too many digits.
+NEARLY_COLLINEAR = 1e-7
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """A model: ``response`` on ``regressors`` plus entity and time fixed effects."""
@@ -205,11 +210,14 @@ class FixedEffectsFit:
         # moment counts the entities of the rows aggregated.
         return [*self.zt, "_yt", "_y", "_one", "_inv_n"]
 
-    def _solve(self, g: np.ndarray) -> Solution:
+    def _solve(self, g: np.ndarray, rows: DataFrame | None = None) -> Solution:
+        """The fit with moments ``g``; from the ``rows`` themselves, if given, where moments are too coarse."""
         q = self.q
         n = int(round(g[q + 2, q + 2]))
         entities = int(round(g[q + 2, q + 3]))
         s = ordered_solve(g[:q, :q], g[:q, q])
+        if rows is not None and s.least_left < NEARLY_COLLINEAR:
+            s = solve_from_factor(triangular_factor(rows, [*self.zt, "_yt"]))
         full = np.zeros(q)
         full[s.kept] = s.coefficients
         return Solution(s.kept, s.inverse, s.coefficients, full, n, entities)
@@ -220,7 +228,7 @@ class FixedEffectsFit:
             found = cross_moments(self.demeaned, self._moment_columns()).get(())
             g = found[0] if found else np.zeros((self.q + 4, self.q + 4))
             self._moments = g
-            self._solution = self._solve(g)
+            self._solution = self._solve(g, self.demeaned)
         return self._solution
 
     @property
