@@ -1,14 +1,15 @@
 """Near-duplicate vectors by cosine, found with Euclidean p-stable hashing.
 
-A vector of length 1 is projected on random normal directions, shifted and cut into steps; PROJECTIONS such
-numbers name its bucket in one of TABLES tables.  Vectors at a cosine of 0.93 lie 0.37 apart and share a
-bucket of a table with probability 0.33, and one of all tables with 0.998; closer ones more surely.
-Vectors that share a bucket are compared exactly.  A pair counts in the first table it shares only, so
+A vector of length 1 is projected on random normal directions, shifted and cut into steps; a few such
+numbers name its bucket in one of several tables.  Larger inputs take more numbers, so that the share of all pairs
+that meet in a bucket falls, and more tables, so that vectors at the least cosine still share one with
+probability 0.998 (``table_layout``).  Vectors that share a bucket are compared exactly.  A pair counts in the first table it shares only, so
 links can be counted without a table of pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,35 +25,45 @@ from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import read_table
 
 MIN_COSINE = 0.93
-TABLES = 16
-PROJECTIONS = 5
 STEP = 1.5
+#: Chance that two vectors at the least cosine meet in no table.
+MISSED = 0.002
 #: Vectors of a bucket that are compared at a time; larger buckets are compared in pairs of blocks.
 BLOCK = 1000
 
 
-def bucket_names(vectors: np.ndarray) -> np.ndarray:
+def table_layout(rows: int, min_cosine: float = MIN_COSINE) -> tuple[int, int]:
+    """(tables, projections for each) that suit so many vectors."""
+    steps = STEP / math.sqrt(max(2 - 2 * min_cosine, 1e-9))
+    same_step = math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-(steps**2) / 2))
+    projections = max(5, round(math.log(max(rows, 1), 4)))
+    return math.ceil(math.log(MISSED) / math.log(1 - same_step**projections)), projections
+
+
+def bucket_names(vectors: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """The bucket of each unit vector (row) in each table, as 64-bit hashes."""
     random = np.random.default_rng(vectors.shape[1])
-    directions = random.standard_normal((vectors.shape[1], TABLES * PROJECTIONS))
-    steps = np.floor((vectors @ directions + random.uniform(0, STEP, TABLES * PROJECTIONS)) / STEP).astype(np.int64)
-    names = np.zeros((len(vectors), TABLES), np.uint64)
-    for column in steps.reshape(len(vectors), TABLES, PROJECTIONS).transpose(2, 0, 1):
+    directions = random.standard_normal((vectors.shape[1], tables * projections))
+    steps = np.floor((vectors @ directions + random.uniform(0, STEP, tables * projections)) / STEP).astype(np.int64)
+    names = np.zeros((len(vectors), tables), np.uint64)
+    for column in steps.reshape(len(vectors), tables, projections).transpose(2, 0, 1):
         names = mix(names * np.uint64(31) + column.view(np.uint64))
-    return mix(names + np.arange(TABLES, dtype=np.uint64)).view(np.int64)
+    return mix(names + np.arange(tables, dtype=np.uint64)).view(np.int64)
+
 
+def _buckets(tables: int, projections: int):
+    @F.arrow_udf(ArrayType(LongType()))
+    def buckets(vectors: pa.Array) -> pa.Array:
+        """Buckets of vectors of doubles; the vectors of one batch may have different lengths."""
+        lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        starts, flat, names = np.cumsum(lengths) - lengths, vectors.flatten().to_numpy(), np.zeros((len(vectors), tables), np.int64)
+        for n in np.unique(lengths):
+            rows = np.flatnonzero(lengths == n)
+            part = flat[starts[rows][:, None] + np.arange(n)]
+            names[rows] = bucket_names(part / np.linalg.norm(part, axis=1, keepdims=True), tables, projections)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1) * tables, pa.int32()), pa.array(names.ravel()))
 
-@F.arrow_udf(ArrayType(LongType()))
-def _buckets(vectors: pa.Array) -> pa.Array:
-    """Buckets of vectors of doubles; the vectors of one batch may have different lengths."""
-    ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(vectors).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    flat, names = vectors.flatten().to_numpy(), np.zeros((len(vectors), TABLES), np.int64)
-    lengths = np.diff(ends)
-    for n in np.unique(lengths):
-        rows = np.flatnonzero(lengths == n)
-        part = flat[ends[rows][:, None] + np.arange(n)]
-        names[rows] = bucket_names(part / np.linalg.norm(part, axis=1, keepdims=True))
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1) * TABLES, pa.int32()), pa.array(names.ravel()))
+    return buckets
 
 
 def _compare(min_cosine: float):
@@ -91,9 +102,9 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> D
     rows = rows.withColumn("name", F.when(usable, F.sha2(F.concat_ws(",", "vector"), 256)))
     nodes = rows.where("name is not null").groupBy("label", "name", "vec_id").agg(F.first("vector").alias("vector"))
     nodes = nodes.groupBy("label", "name").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    nodes = nodes.withColumn("buckets", _buckets("vector")).checkpoint()
+    nodes = nodes.withColumn("buckets", _buckets(*table_layout(embeddings.count(), min_cosine))("vector")).checkpoint()
 
-    dealt = nodes.select("*", F.posexplode("buckets").alias("place", "bucket")).withColumn("bucket", F.xxhash64("label", "bucket", "place"))
+    dealt = nodes.select("*", F.posexplode("buckets").alias("place", "bucket")).withColumn("bucket", F.xxhash64("label", F.size("vector"), "bucket", "place"))
     large = dealt.groupBy("bucket").count().where(F.col("count") > BLOCK)
     large = large.select("bucket", F.ceil(F.col("count") * 2 / BLOCK).cast("int").alias("cuts"))
     dealt = dealt.join(large, "bucket", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +70,7 @@ def luhn(digits: str) -> bool:
 def is_valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "ip":
-        return all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) < 4 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return kind != "phone" or 10 <= len(digits) <= 15
@@ -89,6 +91,12 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def apart_from(known: list[Span], spans: list[Span]) -> list[Span]:
+    """Those ``spans`` that overlap none of ``known``, which are in order of their starts."""
+    starts, furthest = [s[0] for s in known], [0, *accumulate((s[1] for s in known), max)]
+    return [s for s in spans if furthest[bisect_left(starts, s[1])] <= s[0]]
+
+
 def candidates(text: str) -> list[Span]:
     """Spans of all generous patterns; they may overlap."""
     kinds = [k for k in KINDS if k != "email" or "@" in text or _SPELLED.search(text)]
@@ -116,7 +124,7 @@ def looser_forms(kind: str, found: str) -> Iterator[tuple[str, bool]]:
         yield found.replace("@", "(at)").replace(".", "(dot)"), True
     elif kind == "ip":
         yield found.replace(".", ". "), True
-        yield ".".join(str(int(p) + 256) for p in found.split(".")), False
+        yield ".".join(str(int(p.lstrip("0") or "0") + 256) for p in found.split(".")), False
     elif kind == "card":
         digits = re.sub("[^0-9]", "", found)
         yield ".".join(digits[i : i + 4] for i in range(0, len(digits), 4)), True
@@ -129,9 +137,8 @@ def looser_forms(kind: str, found: str) -> Iterator[tuple[str, bool]]:
 def training_rows(text: str) -> Iterator[tuple[list[float], bool]]:
     """(features, whether it is personal data) of a text's candidates and of rewritten strict spans."""
     known = strict_spans(text)
-    for start, end, kind in candidates(text):
-        if not any(a < end and start < b for a, b, _ in known):
-            yield features(text, start, end, kind), False
+    for start, end, kind in apart_from(known, candidates(text)):
+        yield features(text, start, end, kind), False
     for a, b, kind in known:
         yield features(text, a, b, kind), True
         for form, personal in looser_forms(kind, text[a:b]):
@@ -158,15 +165,16 @@ class SpanJudge:
 
     def accept(self, text: str, known: list[Span]) -> list[Span]:
         """Accepted candidates that overlap no known span; of those that overlap, the likelier one."""
-        free = [s for s in candidates(text) if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+        free = apart_from(known, candidates(text))
         if not free:
             return []
         x = np.array([features(text, *s) for s in free], float)
         p, chosen = self.trees.probability(x), []
         for i in np.argsort(-p, kind="stable"):
             a, b, kind = free[i]
-            if p[i] >= self.thresholds[KINDS.index(kind)] and not any(c < b and a < d for c, d, _ in chosen):
-                chosen.append(free[i])
+            at = bisect_left(chosen, (b,))  # chosen spans never overlap, so only the last one that starts before the end can be in the way
+            if p[i] >= self.thresholds[KINDS.index(kind)] and (at == 0 or chosen[at - 1][1] <= a):
+                chosen.insert(at, free[i])
         return chosen
 
 

@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from panelforge.llm.boosted_trees import BoostedTrees
-from panelforge.llm.personal_data import fit_span_judge, luhn, personal_data_report, strict_spans
+from panelforge.llm.personal_data import apart_from, fit_span_judge, luhn, personal_data_report, strict_spans, training_rows
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -75,3 +75,14 @@ def test_trees_learn_an_interaction():
     y = (x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)
     trees = BoostedTrees(x[:3000], y[:3000])
     assert ((trees.probability(x[3000:]) > 0.5) == y[3000:]).mean() > 0.95
+
+
+def test_spans_apart_from_others_and_endless_numbers():
+    rng = np.random.default_rng(6)
+    spans = lambda n: sorted((int(a), int(a + w), "ip") for a, w in zip(rng.integers(0, 300, n), rng.integers(1, 9, n)))
+    for _ in range(50):
+        known, others = spans(20), spans(40)
+        assert apart_from(known, others) == [s for s in others if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+    # Made up: an address whose first part has more zeros than a number may have digits.
+    text = f"host {'0' * 5000}.0.0.1 and 1.2.3.{'0' * 5000}256"
+    assert [s[2] for s in strict_spans(text)] == ["ip"] and len(list(training_rows(text))) > 0
