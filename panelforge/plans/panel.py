@@ -14,6 +14,7 @@ size, and adaptive execution re-plans with the real sizes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ PANEL_SCHEMA = T.StructType(
 # Measures attached before filling, in the order they are reported.
 ATTACHED_MEASURES = ["emissions", "pop", "real_gdp", "capacity", "consumption", "white", "dem", "hdd", "cdd", "min_tm", "max_tm"]
 
+SOURCES_AT_A_TIME = 5
+
 
 def cleaned_sources(t: SourceTables, white: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every cleaned source the panel needs, keyed by job name; ``white`` takes the place of the table ``race_survey``."""
@@ -130,12 +133,14 @@ def store_panel(
     """
     if path_exists(spark, f"{folder}/panel") and not overwrite:
         raise FileExistsError(f"{folder}/panel exists; pass overwrite=True to replace it")
-    stored = {}
-    for name, df in (sources or cleaned_sources(t)).items():
-        path = f"{folder}/sources/{name}"
-        mode = "overwrite" if overwrite else "errorifexists"
-        df.write.mode(mode).parquet(path)
-        stored[name] = spark.read.parquet(path)
+    sources = sources or cleaned_sources(t)
+    mode = "overwrite" if overwrite else "errorifexists"
+    # The sources don't depend on each other: written at the same time, small ones don't wait for large ones.
+    with ThreadPoolExecutor(SOURCES_AT_A_TIME) as pool:
+        written = [pool.submit(df.write.mode(mode).parquet, f"{folder}/sources/{name}") for name, df in sources.items()]
+    for source in written:
+        source.result()
+    stored = {name: spark.read.parquet(f"{folder}/sources/{name}") for name in sources}
     write_panel(build_panel(t, stored), f"{folder}/panel", overwrite=overwrite)
     return read_panel(spark, f"{folder}/panel")
 
