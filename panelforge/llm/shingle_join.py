@@ -30,6 +30,8 @@ from panelforge.sources.tables import read_table
 SKETCH_BITS = 128
 #: Shingles that one comparison holds at a time, about.
 BLOCK_SHINGLES = 1_000_000
+#: Texts that one comparison holds at a time, about: it needs a matrix of all of them by all of them.
+BLOCK_TEXTS = 2_000
 #: Groups by signature up to this size are named by their members, so that equal groups count once.
 NAMED_GROUP = 4096
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -223,20 +225,20 @@ def groups_in_order(batches: Iterator[pa.RecordBatch], least: int = 1) -> Iterat
 
 
 def _tie_alike(rule: JaccardRule):
-    """From rows (grp, rep, s0, s1) in order: edges that tie together the members with like sketches."""
+    """From rows (grp, name, s0, s1) in order: edges that tie together the members with like sketches."""
     most = rule.most_sketch_bits()
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rep, *sketches in groups_in_order(batches, 2):
+        for _, name, *sketches in groups_in_order(batches, 2):
             s0, s1 = (s.view(np.uint64) for s in sketches)
-            a, b, waiting = [], [], np.arange(len(rep))
+            a, b, waiting = [], [], np.arange(len(name))
             while len(waiting):
-                frontier, waiting, root = [waiting[0]], waiting[1:], rep[waiting[0]]
+                frontier, waiting, root = [waiting[0]], waiting[1:], name[waiting[0]]
                 while frontier and len(waiting):
                     at = frontier.pop()
                     near = np.bitwise_count(s0[waiting] ^ s0[at]) + np.bitwise_count(s1[waiting] ^ s1[at]) <= most
                     frontier += waiting[near].tolist()
-                    b += rep[waiting[near]].tolist()
+                    b += name[waiting[near]].tolist()
                     a += [root] * int(near.sum())
                     waiting = waiting[~near]
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -280,19 +282,19 @@ def _compare(rule: JaccardRule):
     """Exact links inside each family of one block of texts, as edges to each component's first member."""
 
     def compare(block: pa.Table) -> pa.Table:
-        family, rep, name = (block[c].to_numpy() for c in ("family", "rep", "name"))
+        family, name = (block[c].to_numpy() for c in ("family", "name"))
         sets = list(shingle_sets(block["text"].combine_chunks(), rule.words))
         groups: dict[int, dict[int, int]] = {}
         for i, s in enumerate(sets):
             if len(s) and set_name(s) == name[i]:
-                groups.setdefault(int(family[i]), {})[int(rep[i])] = i
+                groups.setdefault(int(family[i]), {})[int(name[i])] = i
         a, b = [], []
         for members in groups.values():
-            reps, own = list(members), [sets[i] for i in members.values()]
+            names, own = list(members), [sets[i] for i in members.values()]
             size = np.array([len(s) for s in own])
             label = component_labels(rule.linked(common_counts(own), size[:, None], size[None, :]))
-            a += [reps[i] for i in label]
-            b += reps
+            a += [names[i] for i in label]
+            b += names
         edges = pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
         return edges.filter(pa.compute.not_equal(edges["a"], edges["b"]))
 
@@ -300,58 +302,78 @@ def _compare(rule: JaccardRule):
 
 
 def _blocks(families: DataFrame) -> DataFrame:
-    """Deal (family, rep, name, n) over comparisons (bin, i, j) of about BLOCK_SHINGLES shingles.
+    """Deal (family, rep, name, n) over comparisons (bin, i, j) of at most about BLOCK_SHINGLES shingles and BLOCK_TEXTS texts.
 
     Small families share bins.  A large family is cut into blocks, and every two blocks meet once.
     """
-    weights = families.groupBy("family").agg(F.sum("n").alias("weight"))
+    room = F.greatest(F.col("n"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS))
+    weights = families.groupBy("family").agg(F.sum(room).alias("weight"))
     total = weights.agg(F.sum("weight")).first()[0] or 0
     cuts = F.ceil(F.col("weight") / (BLOCK_SHINGLES // 2)).cast("int")
     rows = families.join(weights, "family").withColumn("cuts", F.when(F.col("weight") > BLOCK_SHINGLES, cuts).otherwise(1))
-    own = F.pmod(F.xxhash64("rep"), F.col("cuts")).cast("int")
+    own = F.pmod(F.xxhash64("name"), F.col("cuts")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
     shared = F.pmod(F.xxhash64("family"), F.lit(total // BLOCK_SHINGLES + 1))
+    large = F.col("cuts") > 1
     return rows.select(
-        "family", "rep", "name", F.when(F.col("cuts") > 1, F.col("family")).otherwise(-1 - shared).alias("bin"),
-        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "family", "rep", "name", F.when(large, F.col("family")).otherwise(shared).alias("bin"),
+        F.when(large, F.least("own", "other")).otherwise(-1).alias("i"), F.when(large, F.greatest("own", "other")).otherwise(-1).alias("j"),
     )
 
 
-def shingle_components(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document; see the module for the method.
+def _linked_sets(documents: DataFrame, rule: JaccardRule) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_hash, name, n) of every document, and (name, component, component_id) of every set with an id.
 
-    A-Z count as a-z, words are runs of anything but blanks.  ``component_id`` is the smallest doc_id
-    reachable over links, the document's own included.  A null text or one without words has no
-    shingles and its own doc_id.  Rows that repeat a doc_id are compared each by its own text.  A row
-    without a doc_id ties no others together; it gets the component of equal texts, or null.
+    ``component`` names the sets that links tie together, ``component_id`` is the smallest doc_id of their documents.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    described = documents.select("doc_id", _describe(rule)(F.col("text")).alias("set"))
-    sets = described.select("doc_id", "set.*").checkpoint()
+    described = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _describe(rule)(F.col("text")).alias("set"))
+    sets = described.select("doc_id", "text_hash", "set.*").checkpoint()
     nodes = sets.where("name is not null and doc_id is not null").groupBy("name").agg(
         F.min("doc_id").alias("rep"), *[F.min(c).alias(c) for c in ("n", "s0", "s1")]
     )
     signed = documents.where("doc_id is not null").select(_sign(rule)(F.col("text")).alias("set"))
     signed = signed.select(F.explode("set.signatures").alias("signature"), F.col("set.name").alias("name"))
     shared = signed.repartition("signature").sortWithinPartitions("signature", "name").mapInArrow(shared_groups, "grp long, name long")
-    groups = shared.distinct().join(nodes.select("name", "rep", "s0", "s1"), "name").select("grp", "rep", "s0", "s1")
+    groups = shared.distinct().join(nodes.select("name", "s0", "s1"), "name").select("grp", "name", "s0", "s1")
     alike = groups.repartition("grp").sortWithinPartitions("grp").mapInArrow(_tie_alike(rule), "a long, b long")
-    families = connected_components(alike).select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    members = _blocks(families.join(nodes.select("rep", "name", "n"), "rep").checkpoint())
+    families = connected_components(alike).select(F.col("node").alias("name"), F.col("component").alias("family"))
+    members = _blocks(families.join(nodes.select("rep", "name", "n"), "name").checkpoint())
     texts = members.join(documents.select(F.col("doc_id").alias("rep"), "text"), "rep")
     links = texts.groupBy("bin", "i", "j").applyInArrow(_compare(rule), "a long, b long")
-    joined = connected_components(links).withColumnRenamed("node", "rep")
-    found = nodes.select("name", "rep").join(joined, "rep", "left").select("name", F.coalesce("component", "rep").alias("component_id"))
-    return sets.join(found, "name", "left").select(
+    joined = connected_components(links).withColumnRenamed("node", "name")
+    tied = joined.join(nodes.select("name", "rep"), "name").groupBy("component").agg(F.min("rep").alias("smallest"))
+    found = nodes.select("name", "rep").join(joined.join(tied, "component"), "name", "left")
+    return sets, found.select("name", F.coalesce("component", "name").alias("component"), F.coalesce("smallest", "rep").alias("component_id"))
+
+
+def shingle_components(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document; see the module for the method.
+
+    A-Z count as a-z, words are runs of anything but blanks.  ``component_id`` is the smallest doc_id
+    reachable over links, the document's own included.  A null text or one without words has no
+    shingles and its own doc_id.  Rows that repeat a doc_id are compared each by its own text.  A row
+    without a doc_id ties no others together; it gets the component of equal texts, or null.
+    """
+    sets, found = _linked_sets(documents, rule)
+    return sets.join(found.select("name", "component_id"), "name", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each_component(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """The documents whose doc_id is the smallest of their component, each once; documents without one stay."""
-    kept = shingle_components(documents, rule).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(documents.where("doc_id is null")).select(documents.columns)
+    """One document of each component, that with the smallest doc_id; of several such, one by a hash of the text.
+
+    Texts that share a doc_id are told apart.  Documents without words stay, but a row that repeats both id
+    and text counts once.  Rows without a doc_id stay.
+    """
+    sets, found = _linked_sets(documents, rule)
+    named = sets.where("doc_id is not null").select("doc_id", "text_hash", "name")
+    first = named.join(found, "name").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
+    kept = first.unionByName(named.where("name is null").select("doc_id", "text_hash")).withColumnRenamed("text_hash", "__text_hash")
+    rows = documents.withColumn("__text_hash", F.xxhash64("text")).join(kept, ["doc_id", "__text_hash"], "left_semi")
+    rows = rows.dropDuplicates(["doc_id", "__text_hash"]).select(documents.columns)
+    return rows.unionByName(documents.where("doc_id is null"))
 
 
 def run_shingle_components(spark: SparkSession, folder: str) -> DataFrame:

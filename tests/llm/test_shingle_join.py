@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from panelforge.llm import shingle_join
-from panelforge.llm.shingle_join import JaccardRule, shared_groups, shingle_components
+from panelforge.llm.shingle_join import JaccardRule, keep_one_of_each_component, shared_groups, shingle_components
 
 
 def sets_by_hand(docs, length):
@@ -71,6 +72,22 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, rows)) == components_by_hand(docs, JaccardRule())
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    prose = lambda start: " ".join(f"w{i}" for i in range(start, start + 40))
+    docs = [(3, prose(0)), (5, prose(0) + " end"), (5, prose(100)), (5, prose(100)), (8, prose(100) + " end"), (None, prose(200)), (9, None), (9, "")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, shingle_components(frame.where("doc_id is not null")).collect())) == components_by_hand([d for d in docs if d[0]], JaccardRule())
+    kept = keep_one_of_each_component(frame, JaccardRule(5, 80)).collect()
+    assert Counter(map(tuple, kept)) == Counter([docs[0], docs[2], *docs[5:]])
+
+
+def test_comparisons_hold_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_TEXTS", 50)
+    family = spark.range(1000).selectExpr("1L as family", "id as rep", "id as name", "15 as n")
+    sizes = [r["count"] for r in shingle_join._blocks(family).groupBy("bin", "i", "j").count().collect()]
+    assert max(sizes) < 100 and len(sizes) > 400
+
+
 def test_linked_sets_share_a_signature():
     rule, draw = JaccardRule(), np.random.default_rng(1)
     for size in [6, 7, 10, 11, 13, 30, 33, 34, 90, 500, 5000]:
