@@ -33,7 +33,8 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], out: s
     """Add ``out``, the shard (from 0) of each record; it depends on the key and the weights alone.
 
     ``grown``, if named, is the shard that the record would have with one more shard of average
-    weight.  Records with equal keys share a shard, as do all with a null key.  Other columns stay.
+    weight.  Records with equal keys share a shard, as do all with a null key.  A column of the name
+    ``out`` or ``grown`` is replaced, other columns stay.
     """
     if not weights or min(weights) <= 0:
         raise ValueError("shards need weights above 0")
@@ -44,10 +45,20 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], out: s
     return (rows.withColumn(grown, smallest(F.col(draws))) if grown else rows).drop(draws)
 
 
-def number_in_shards(records: DataFrame, key: str, text: str, shard: str = "shard", out: str = "slot") -> DataFrame:
-    """Add ``out``: the record's place in its shard, from 0 without gaps, in a fixed shuffled order."""
+def number_in_shards(records: DataFrame, key: str, text: str, shard: str = "shard", out: str = "slot", parts: int = 1) -> DataFrame:
+    """Add ``out``: the record's place in its shard, from 0 without gaps, in a fixed shuffled order.
+
+    Copies of a record are neighbours in that order.  With several ``parts``, the line is dealt in turn to as
+    many equal parts of the shard, so up to ``parts`` copies stand a whole part apart.
+    """
     order = F.xxhash64(F.col(key), F.col(text), F.lit("slot"))
-    return with_running_total(records, F.col(shard), order, F.lit(1), out).withColumn(out, F.col(out) - 1)
+    rows = with_running_total(records, F.col(shard), order, F.lit(1), out).withColumn(out, F.col(out) - 1)
+    if parts == 1:
+        return rows
+    total, turn = f"__total_{out}", F.col(out) % parts
+    rows = rows.join(records.groupBy(shard).agg(F.count("*").alias(total)), shard)
+    before = turn * F.floor(F.col(total) / parts) + F.least(turn, F.col(total) % parts)
+    return rows.withColumn(out, before + F.floor(F.col(out) / parts)).select(*[c for c in records.columns if c != out], out)
 
 
 def shard_report(documents: DataFrame, shards: int = SHARDS) -> DataFrame:

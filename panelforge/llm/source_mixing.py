@@ -43,10 +43,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     return rows.select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
-def mix_sources(
+def queue_sources(
     documents: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, repeats: int = MOST_REPEATS
 ) -> DataFrame:
-    """Add size, source_size, target, copies and finish to each document and sort all by finish.
+    """Add size, source_size, target, copies and finish to each document.
 
     ``size`` is the number of words between blanks (0 for a null text), ``copies`` how often the mix
     takes the document (0 to ``repeats``), ``finish`` its virtual time.  A document is taken when the cut
@@ -63,20 +63,24 @@ def mix_sources(
     middle = F.col("queued") - F.col("size") / 2
     taken = [(middle + F.col("source_size") * i <= F.col("target")).cast("int") for i in range(repeats)]
     finish = F.when(F.col("target") > 0, F.col("queued") / F.col("target")).otherwise(0.0)
-    return rows.withColumns({"copies": sum(taken[1:], taken[0]), "finish": finish}).drop("queued").orderBy("finish", "doc_id")
+    return rows.withColumns({"copies": sum(taken[1:], taken[0]), "finish": finish}).drop("queued")
 
 
 def repeat_by_mix(documents: DataFrame) -> DataFrame:
-    """The documents as often as the mix takes them, with their own columns, in the order of the mix."""
+    """The documents as often as the mix takes them, with their own columns, in the order of the mix.
+
+    A second copy queues behind all first copies of its source, so the two stand a whole source apart.
+    """
     names = documents.columns
-    mixed = mix_sources(documents.select("doc_id", "source", "text", F.struct(*names).alias("__row")))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mixed.select("__row", copies.alias("__copy")).select(*[F.col("__row")[n].alias(n) for n in names])
+    mixed = queue_sources(documents.select("doc_id", "source", "text", F.struct(*names).alias("__row")))
+    copies = mixed.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    finish = F.col("finish") + F.try_divide(F.col("__copy") * F.col("source_size"), F.col("target"))
+    return copies.orderBy(F.coalesce(finish, F.col("__copy").cast("double")), "doc_id").select(*[F.col("__row")[n].alias(n) for n in names])
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
     """Per document, in the order of the mix: its words, its source's words and target, the words taken."""
-    mixed = mix_sources(documents.select("doc_id", "source", "text"))
+    mixed = queue_sources(documents.select("doc_id", "source", "text")).orderBy("finish", "doc_id")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

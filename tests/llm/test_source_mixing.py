@@ -4,7 +4,8 @@ import random
 import re
 from collections import defaultdict
 
-from panelforge.llm.source_mixing import mix_report
+from panelforge.llm.sharding import number_in_shards
+from panelforge.llm.source_mixing import mix_report, repeat_by_mix
 
 
 def targets_by_hand(sizes, weights=(3, 1, 2)):
@@ -44,3 +45,19 @@ def test_mix_follows_targets(spark):
         assert abs(target[s] - expected[s]) < 1e-6 * max(1, words) and abs(taken[s] - target[s]) <= 20
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_report(frame.repartition(5)).collect()))
     assert mix_report(frame.limit(0)).count() == 0
+
+
+def test_copies_stand_apart_in_the_mix_and_in_shards(spark):
+    docs = [(i, "small", "one two three") for i in range(200)] + [(1000 + i, "large", "one two three") for i in range(2000)] + [(5000, "empty", "")]
+    mixed = repeat_by_mix(spark.createDataFrame(docs, "doc_id long, source string, text string"))
+    places = defaultdict(list)
+    for place, row in enumerate(mixed.collect()):
+        places[row.doc_id].append(place)
+    twice = [p for i, p in places.items() if len(p) == 2 and i < 200]
+    assert len(twice) == 200 and min(b - a for a, b in twice) > 500
+    slots = defaultdict(list)
+    rows = number_in_shards(mixed.selectExpr("*", "0 as shard"), "doc_id", "text", parts=2).collect()
+    for row in rows:
+        slots[row.doc_id].append(row.slot)
+    assert sorted(r.slot for r in rows) == list(range(len(rows)))
+    assert min(abs(s[1] - s[0]) for i, s in slots.items() if len(s) == 2) >= len(rows) // 2 - 1
