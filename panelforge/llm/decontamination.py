@@ -46,11 +46,15 @@ class PhraseSet:
         for row, key in enumerate(owners):
             self.places[row, : len(key)] = np.searchsorted(self.terms, np.array(key, np.uint64))
 
-    def find(self, words: np.ndarray, text_starts: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """(start position, window) of every match inside one text; terms may be ``slop`` places off."""
+    def find(self, words: np.ndarray, text_starts: np.ndarray, slop: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start position, window, text) of every match.
+
+        A match is a place for the window at which each of its terms stands, up to ``slop`` places off, in
+        one and the same text.
+        """
         none = np.zeros(0, np.int64)
         if not len(words) or not len(self.terms):
-            return none, none
+            return none, none, none
         term = np.searchsorted(self.terms, words).clip(max=len(self.terms) - 1)
         at = np.flatnonzero(self.terms[term] == words)
         postings = np.sort((term[at] << _SHIFT) | at)
@@ -64,30 +68,32 @@ class PhraseSet:
         rarest = order[window, 0]
         nth = np.arange(len(window)) - np.repeat(np.cumsum(found[lists]) - found[lists], found[lists])
         begin = np.searchsorted(postings, self.places[window, rarest] << _SHIFT)
-        start = (postings[begin + nth] & ((1 << 32) - 1)) - rarest
+        anchor = postings[begin + nth] & ((1 << 32) - 1)
+        text = np.searchsorted(text_starts, anchor, "right") - 1
+        shifts = np.arange(-slop, slop + 1)
+        start = (anchor - rarest + shifts[:, None]).ravel()
+        window, text = np.tile(window, len(shifts)), np.tile(text, len(shifts))
         for rank in range(self.places.shape[1]):
             place = order[window, rank]
             needed = rank < self.lengths[window]
-            low = (self.places[window, place] << _SHIFT) + np.maximum(start + place - slop, 0)
+            term_postings = self.places[window, place] << _SHIFT
+            low = term_postings + np.maximum(start + place - slop, text_starts[text])
+            high = term_postings + np.minimum(start + place + slop, text_starts[text + 1] - 1)
             hit = postings[np.searchsorted(postings, low).clip(max=len(postings) - 1)]
-            keep = ~needed | ((hit >= low) & (hit <= low + 2 * slop))
-            start, window = start[keep], window[keep]
-        text = np.searchsorted(text_starts, start, "right")
-        keep = (start >= 0) & (start + self.lengths[window] <= text_starts[text.clip(max=len(text_starts) - 1)])
-        return start[keep], window[keep]
+            keep = ~needed | ((hit >= low) & (hit <= high))
+            start, window, text = start[keep], window[keep], text[keep]
+        return start, window, text
 
 
 def _matches(texts: pa.Array, phrases: PhraseSet, slop: int) -> Iterator[tuple[int, list[int], list[str], list[str]]]:
     """(number of words, positions inside exact matches, items matched, items near) of each text."""
     for _, words, starts in word_hashes(texts, LETTERS_AND_DIGITS):
-        begin, window = phrases.find(words, starts)
-        near_begin, near = phrases.find(words, starts, slop) if slop else (begin, window)
+        begin, window, exact_text = phrases.find(words, starts)
+        _, near, near_text = phrases.find(words, starts, slop) if slop else (begin, window, exact_text)
         change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, begin, 1)
         np.add.at(change, begin + phrases.lengths[window], -1)
         covered = np.cumsum(change)[:-1] > 0
-        exact_text = np.searchsorted(starts, begin, "right") - 1
-        near_text = np.searchsorted(starts, near_begin, "right") - 1
         items: list[tuple[set, set]] = [(set(), set()) for _ in range(len(starts) - 1)]
         for t, w in set(zip(exact_text.tolist(), window.tolist(), strict=True)):
             items[t][0].update(phrases.owners[w])

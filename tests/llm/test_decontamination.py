@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from panelforge.llm.decontamination import contamination_report, digest, find_benchmark_text
+import pyarrow as pa
+
+from panelforge.llm.decontamination import PhraseSet, _matches, contamination_report, digest, find_benchmark_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -53,6 +55,22 @@ def test_proximity_and_other_columns(spark):
     assert (row.seen["items"], row.seen.near_items, row.found_0) == ([], ["7"], "kept")
 
 
+def test_near_matches_equal_brute_force_however_texts_are_batched():
+    draw = random.Random(8)
+    prose = lambda n: " ".join(draw.choice("abcdefg") for _ in range(n))
+    items, texts, slop = [(str(i), prose(draw.randint(2, 7))) for i in range(25)], [prose(draw.randint(0, 14)) for _ in range(60)], 1
+    windows = {i: [words_of(t)[j : j + 4] for j in range(max(1, len(words_of(t)) - 3))] for i, t in items}
+
+    def is_near(window, words):
+        stands = lambda w, at: w in words[max(0, at - slop) : max(0, at + slop + 1)]
+        return any(all(stands(w, s + i) for i, w in enumerate(window)) for s in range(-slop, len(words) + slop))
+
+    expected = [sorted(i for i, ws in windows.items() if any(is_near(w, words_of(t)) for w in ws)) for t in texts]
+    for size in (1, 7, 60):
+        batches = [pa.array(texts[i : i + size]) for i in range(0, len(texts), size)]
+        assert [near for b in batches for *_, near in _matches(b, PhraseSet(items, 4), slop)] == expected
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r)[:3] for r in contamination_report(docs, items).collect()] == [(1, 2, 0)]
