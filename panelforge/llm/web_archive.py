@@ -63,7 +63,8 @@ class ArchiveReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         store, root = open_store(self.path)
-        found = store.get_file_info(fs.FileSelector(root, recursive=True))
+        given = store.get_file_info(root)
+        found = [given] if given.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
         return [ArchiveFile(f.path) for f in found if f.is_file and f.base_name[0] not in "._"]
 
     def accepts(self, header: dict[str, str]) -> bool:
@@ -80,11 +81,13 @@ class ArchiveReader(DataSourceReader):
                     raise ValueError(f"{partition.path} is damaged: a record starts with {line[:40]!r}")
                 header = {}
                 while (line := archive.readline()).strip():
-                    name, _, value = line.decode("utf-8").partition(":")
+                    name, _, value = line.decode("utf-8", "replace").partition(":")
                     header[name.strip().lower()] = value.strip()
                 length, payload = int(header["content-length"]), None
                 if self.with_payload and self.accepts(header):
-                    payload = archive.read(length).partition(b"\r\n\r\n")[2].decode("utf-8")
+                    payload = archive.read(length)
+                    if header.get("content-type", "").startswith("application/http"):
+                        payload = payload.partition(b"\r\n\r\n")[2]
                 else:
                     archive.seek(length, io.SEEK_CUR)
                 if self.accepts(header):
@@ -92,14 +95,17 @@ class ArchiveReader(DataSourceReader):
 
 
 class ArchiveSource(DataSource):
-    """``spark.read.format("warc").option("payload", "false").load(folder)``; payloads are read by default."""
+    """``spark.read.format("warc").option("payload", "false").load(folder)``; payloads are read by default.
+
+    A payload is the bytes behind the HTTP header, or the whole block of a record that has none.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "warc"
 
     def schema(self) -> str:
-        return ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", header map<string,string>, payload string"
+        return ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", header map<string,string>, payload binary"
 
     def reader(self, schema) -> ArchiveReader:
         return ArchiveReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
@@ -159,20 +165,25 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     rows.select(record).write.option("lineSep", _LINE).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
-def archive_report(records: DataFrame) -> DataFrame:
-    """Per record of an archive: page, payload size and digest, type, and the page a revisit refers to."""
-    page = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
-    return records.select(
-        page("record_id").alias("page_id"),
-        F.col("payload_bytes").cast("long").alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-        "record_type",
-        page("refers_to").alias("refers_to"),
-    )
+def archive_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per record below ``path``: page, payload size and digest, type, and the page a revisit refers to.
+
+    Size and digest of a response are those of the payload read back; a revisit has none, and its header counts.
+    """
+    page = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long").alias(c.replace("record_id", "page_id"))
+    responses = read_archives(spark, path).where("record_type = 'response'")
+    revisits = read_archives(spark, path, payload=False).where("record_type = 'revisit'")
+    return responses.select(
+        page("record_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest"),
+        "record_type", page("refers_to"),
+    ).unionByName(revisits.select(
+        page("record_id"), F.col("payload_bytes").cast("long").alias("payload_bytes"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", page("refers_to"),
+    ))
 
 
 def run_archive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages of ``folder`` in the shared folder and report on what the archives hold."""
     path = new_work_folder(spark, "web-archive")
     write_archives(read_table(spark, folder, "pages"), path)
-    return archive_report(read_archives(spark, path, payload=False))
+    return archive_report(spark, path)
