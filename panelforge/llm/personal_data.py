@@ -6,8 +6,9 @@ without a leading plus or with unusual separators.  Boosted trees judge each by
 surroundings, and per kind a threshold set on held-out spans picks those to report.
 
 There are no labels to learn from, so the corpus labels itself.  Spans in strict form are positive, as
-written and rewritten in looser forms at the same place; candidates that are nothing of the kind, and
-cards with a digit changed, are negative.
+written and rewritten in looser forms at the same place.  Negative are candidates that a rule of their
+format refutes, such as a card number with a wrong check digit, and strict spans rewritten so that one
+does.  Other candidates may well be what is looked for; nothing is learnt from them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 20_000
 #: Share of held-out candidates above the threshold that must be personal data.
 PRECISION = 0.98
-#: Held-out candidates that a kind needs above its threshold.
+#: Weight, in candidates, of the precision over all kinds in that of each kind.
 EVIDENCE = 20
 
 _ADDRESS_END = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -52,6 +53,8 @@ _LOOSE = {
 }
 #: A card number right beside another number, which the pattern for cards in groups would run into.
 _SOLID_CARD = re.compile(r"(?<![0-9])[0-9]{14,19}(?![0-9])")
+_SENTENCE_END = re.compile(r"\.\x20|\x20\.")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])")
 _SPELLED = re.compile(r"[\[(\x20](?:at|dot)[\])\x20]")
 _CUES = {
     "email": re.compile(r"(?i)mail|contact|write"),
@@ -117,9 +120,28 @@ def features(text: str, start: int, end: int, kind: str) -> list[float]:
     ]
 
 
+def is_refuted(text: str, start: int, end: int, kind: str) -> bool:
+    """Whether a candidate's format shows that it is no personal data of its kind.
+
+    It is part of a longer word, or an address with a part above 255 or across the end of a sentence, a card
+    number with a wrong check digit, a date, or a plain number without anything that marks a phone number.
+    """
+    found, digits = text[start:end], re.sub("[^0-9]", "", text[start:end])
+    if text[start - 1 : start].isalnum() or text[end : end + 1].isalnum():
+        return True
+    if kind == "email":
+        return bool(_SENTENCE_END.search(found))
+    if kind == "ip":
+        return any(int(part) > 255 for part in re.findall("[0-9]+", found))
+    if kind == "card":
+        return not luhn(digits)
+    return not 10 <= len(digits) <= 15 or (found == digits and not found.startswith("00")) or bool(_DATE.match(found))
+
+
 def looser_forms(kind: str, found: str) -> Iterator[tuple[str, bool]]:
     """Rewritten forms of a span in strict form, and whether each is still personal data."""
     if kind == "email":
+        yield found.replace("@", " at ").replace(".", ". "), False
         yield found.replace("@", " at ").replace(".", " dot "), True
         yield found.replace("@", "(at)").replace(".", "(dot)"), True
     elif kind == "ip":
@@ -130,15 +152,18 @@ def looser_forms(kind: str, found: str) -> Iterator[tuple[str, bool]]:
         yield ".".join(digits[i : i + 4] for i in range(0, len(digits), 4)), True
         yield digits[:-1] + str((int(digits[-1]) + 1) % 10), False
     else:
-        yield found.lstrip("+"), True
-        yield "00" + found.lstrip("+"), True
+        number, digits = found.lstrip("+"), re.sub("[^0-9]", "", found)
+        yield "00" + number, True
+        yield digits, False
+        yield (number if number != digits else f"{digits[:-7]} {digits[-7:-4]}-{digits[-4:]}"), True
 
 
 def training_rows(text: str) -> Iterator[tuple[list[float], bool]]:
     """(features, whether it is personal data) of a text's candidates and of rewritten strict spans."""
     known = strict_spans(text)
     for start, end, kind in apart_from(known, candidates(text)):
-        yield features(text, start, end, kind), False
+        if is_refuted(text, start, end, kind):
+            yield features(text, start, end, kind), False
     for a, b, kind in known:
         yield features(text, a, b, kind), True
         for form, personal in looser_forms(kind, text[a:b]):
@@ -154,14 +179,17 @@ class SpanJudge:
     def __init__(self, x: np.ndarray, y: np.ndarray):
         check = np.arange(len(y)) % 4 == 0
         self.trees = BoostedTrees(x[~check], y[~check])
-        p, kind, right = self.trees.probability(x[check]), x[check][:, 0], y[check]
+        p = self.trees.probability(x[check])
+        order = np.argsort(-p, kind="stable")
+        p, kind, right = p[order], x[check][order, 0], y[check][order]
+        overall = np.cumsum(right) / np.arange(1, len(p) + 1)
+        last = np.append(p[1:] != p[:-1], True)
         self.thresholds = np.full(len(KINDS), np.inf)
         for k in range(len(KINDS)):
-            order = np.argsort(-p[kind == k], kind="stable")
-            ranked, hits = p[kind == k][order], right[kind == k][order]
-            good = np.flatnonzero((np.cumsum(hits) >= PRECISION * np.arange(1, len(hits) + 1)) & (np.arange(len(hits)) >= EVIDENCE - 1))
+            precision = (np.cumsum(right * (kind == k)) + EVIDENCE * overall) / (np.cumsum(kind == k) + EVIDENCE)
+            good = np.flatnonzero((precision >= PRECISION) & last)
             if len(good):
-                self.thresholds[k] = max(0.5, ranked[good[-1]])
+                self.thresholds[k] = max(0.5, p[good[-1]])
 
     def accept(self, text: str, known: list[Span]) -> list[Span]:
         """Accepted candidates that overlap no known span; of those that overlap, the likelier one."""

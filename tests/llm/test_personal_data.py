@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from panelforge.llm.boosted_trees import BoostedTrees
 from panelforge.llm.personal_data import apart_from, fit_span_judge, luhn, personal_data_report, strict_spans, training_rows
@@ -70,6 +71,19 @@ def test_loose_forms_are_learnt_from_strict_ones(spark):
     assert fit_span_judge(frame.where("doc_id % 3 = 5")) is None
 
 
+@pytest.mark.parametrize(("strict", "loose"), [(50, 300), (12, 40)])
+def test_loose_forms_are_found_where_they_outnumber_strict_ones(spark, strict, loose):
+    draw = random.Random(7)
+    phone = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    name = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    docs = [(i, f"words before +1 {phone()} and {name()}@{name()}.org after") for i in range(strict)]
+    docs += [(1000 + i, f"words before 1 {phone()} and {name()} at {name()} dot org after") for i in range(loose)]
+    docs += [(5000 + i, f"She was at {name()}. Then {draw.randint(10**9, 10**10 - 1)} came on 2021-03-{draw.randint(10, 28)} 10 of them") for i in range(loose)]
+    rows = personal_data_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sum(r.n_added for r in rows if 1000 <= r.doc_id < 5000) >= 0.9 * 2 * loose
+    assert sum(r.n_added for r in rows if r.doc_id >= 5000) <= 0.02 * loose
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((4000, 4))
     y = (x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)
