@@ -146,7 +146,19 @@ def plant_emissions_rollup(
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
 ) -> DataFrame:
-    """Yearly CO2 per listed county from its plants' matched filings.
+    """Yearly CO2 per listed county from its plants' matched filings (see ``county_emissions``)."""
+    return county_emissions(county_list, plant_registry, plant_crosswalk, filing_totals(emission_reports, first, last), first, last)
+
+
+def county_emissions(
+    county_list: DataFrame,
+    plant_registry: DataFrame,
+    plant_crosswalk: DataFrame,
+    totals: DataFrame,
+    first: int = FIRST_YEAR,
+    last: int = LAST_YEAR,
+) -> DataFrame:
+    """Yearly CO2 per listed county from ``filing_totals``.
 
     Null when the county has no registry rows that year, 0 when it has some but
     no non-null amount matches.
@@ -158,7 +170,7 @@ def plant_emissions_rollup(
         .agg(F.count(F.lit(1)).alias("registry_rows"))
     )
     codes = registry.select("report_year", "plant_code").distinct()
-    per_code = code_totals(codes, plant_crosswalk, filing_totals(emission_reports, first, last))
+    per_code = code_totals(codes, plant_crosswalk, totals)
     per_county = (
         registry.join(per_code, ["report_year", "plant_code"], "left")
         .groupBy("state", "ckey", F.col("report_year").alias("year"))

@@ -8,20 +8,25 @@ facilities and years, not with filings.  The state store and the file-source
 log live in the checkpoint folder, so a stopped query restarts where it left
 off without losing or repeating a filing.
 
-Each trigger emits the complete aggregate and ``foreachBatch`` rewrites the
-output table from it; rewriting from the complete state makes a replayed
-batch harmless.
+Each trigger emits only what changed, and ``foreachBatch`` writes the report
+years it touches as a new version.  A version counts once Spark has marked it
+complete, and a reader takes the newest one of each year, so it always sees
+whole years.  The values emitted are totals, not differences: a replayed batch
+writes the same years again.  An output folder belongs to its checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelforge.functions.numbers import parse_decimal
-from panelforge.functions.text import name_key
 from panelforge.plans import cleaning as c
+from panelforge.session import child_names, path_exists
+
+_FOLDER_YEAR = "folder_year"
 
 
 def filings_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 4) -> DataFrame:
@@ -29,28 +34,31 @@ def filings_stream(spark: SparkSession, path: str, schema, files_per_trigger: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _county_rollup_from_totals(
-    totals: DataFrame, county_list: DataFrame, plant_registry: DataFrame, plant_crosswalk: DataFrame
-) -> DataFrame:
-    """County-year emissions from per (year, facility name) filing totals, as the batch rollup does."""
-    registry = (
-        plant_registry.where(F.col("report_year").between(c.FIRST_YEAR, c.LAST_YEAR))
-        .withColumn("ckey", name_key("county"))
-        .groupBy("report_year", "plant_code", "state", "ckey")
-        .agg(F.count(F.lit(1)).alias("registry_rows"))
-    )
-    codes = registry.select("report_year", "plant_code").distinct()
-    per_code = c.code_totals(codes, plant_crosswalk, totals)
-    per_county = (
-        registry.join(per_code, ["report_year", "plant_code"], "left")
-        .groupBy("state", "ckey", F.col("report_year").alias("year"))
-        .agg(F.sum(F.col("registry_rows") * F.col("emissions")).alias("emissions"), F.lit(True).alias("listed"))
-    )
-    return (
-        c.keyed_grid(county_list)
-        .join(per_county, ["state", "ckey", "year"], "left")
-        .select("state", "county", "year", F.when(F.col("listed"), F.coalesce(F.col("emissions"), F.lit(0.0))).alias("emissions"))
-    )
+def write_years(df: DataFrame, year: str, store: str) -> dict[str, str]:
+    """Write ``df`` as the next version in ``store``, a folder for each ``year``; return these by name."""
+    spark = df.sparkSession
+    numbers = [int(name.split("-")[1]) for name in child_names(spark, store) if name.startswith("version-")]
+    path = f"{store}/version-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+    df.withColumn(_FOLDER_YEAR, F.col(year)).write.partitionBy(_FOLDER_YEAR).parquet(path)
+    return {name: f"{path}/{name}" for name in child_names(spark, path) if name.startswith(_FOLDER_YEAR)}
+
+
+def newest_years(spark: SparkSession, store: str) -> dict[str, str]:
+    """The newest complete folder of each year in ``store``."""
+    found: dict[str, str] = {}
+    for version in sorted(child_names(spark, store)):
+        if version.startswith("version-") and path_exists(spark, f"{store}/{version}/_SUCCESS"):
+            names = child_names(spark, f"{store}/{version}")
+            found |= {name: f"{store}/{version}/{name}" for name in names if name.startswith(_FOLDER_YEAR)}
+    return found
+
+
+def read_years(spark: SparkSession, store: str) -> DataFrame:
+    """The table in ``store`` as its newest versions have it."""
+    folders = newest_years(spark, store)
+    if not folders:
+        raise FileNotFoundError(f"{store} holds no complete version yet")
+    return spark.read.parquet(*folders.values())
 
 
 def start_emission_rollup(
@@ -62,19 +70,35 @@ def start_emission_rollup(
     output: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain county-year CO2 totals in the Parquet table ``output`` from a filings stream."""
-    totals = (
-        filings.where(F.col("report_year").between(c.FIRST_YEAR, c.LAST_YEAR))
-        .select("report_year", "plant_name", parse_decimal("co2_emissions_metric_tons").alias("amount"))
-        .groupBy("report_year", "plant_name")
-        .agg(F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("filings"))
-    )
+    """Maintain county-year CO2 totals in ``output``/rollup from a filings stream; read them with ``read_years``.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rollup = _county_rollup_from_totals(batch, county_list, plant_registry, plant_crosswalk)
-        rollup.write.mode("overwrite").parquet(output)
+    ``output``/totals holds the filing totals by facility name behind them.  Years without filings are
+    written before the stream starts.
+    """
+    spark, totals = county_list.sparkSession, c.filing_totals(filings)
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    def rollup(current: DataFrame) -> DataFrame:
+        return c.county_emissions(county_list, plant_registry, plant_crosswalk, current)
+
+    if not newest_years(spark, f"{output}/rollup"):
+        write_years(rollup(spark.createDataFrame([], totals.schema)), "year", f"{output}/rollup")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Written first: reading a batch twice would run its aggregation twice.
+        touched = write_years(batch, "report_year", f"{output}/changes")
+        if not touched:
+            return
+        current = changes = spark.read.parquet(*touched.values())
+        before = [path for name, path in newest_years(spark, f"{output}/totals").items() if name in touched]
+        if before:
+            old, new = spark.read.parquet(*before).alias("old"), changes.select("report_year", "plant_name").alias("new")
+            same = (F.col("old.report_year") == F.col("new.report_year")) & F.col("old.plant_name").eqNullSafe(F.col("new.plant_name"))
+            current = changes.unionByName(old.join(new, same, "left_anti"))
+        stored = spark.read.parquet(*write_years(current, "report_year", f"{output}/totals").values())
+        years = [int(name.split("=")[1]) for name in touched]
+        write_years(rollup(stored).where(F.col("year").isin(years)), "year", f"{output}/rollup")
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -91,14 +115,14 @@ def late_filing_counts(filings: DataFrame) -> DataFrame:
 
 
 def start_late_filing_monitor(filings: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain per-year filing and late-filing counts in the Parquet table ``output``."""
+    """Maintain per-year filing and late-filing counts in ``output``; read them with ``read_years``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_years(batch, "report_year", output)
 
     writer = (
         late_filing_counts(filings)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
