@@ -28,6 +28,10 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
+#: A comma and the field after it: quoted, with doubled quotes inside, or plain.  A quote left open runs to the end.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"?(?=,|\z)|[^,]*+)'
+QUOTED_FIELD = r'\A"([^"]*+(?:""[^"]*+)*+)"?\z'
+
 
 def parse_header(line: str) -> list[str]:
     """Fields of one CSV header line."""
@@ -85,21 +89,14 @@ def read_wide_rows(spark: SparkSession, path: str | list[str], keep: F.Column |
     ``row`` numbers the data rows from 1 (line 2 is row 1).  ``keep``, if given,
     is a condition on ``source_file`` and ``row`` choosing the data rows to keep,
     so only those lines are parsed.  Header fields are zipped with the parsed fields of
-    each kept line, so any number of columns and any layout per file works.
+    each kept line, so any number of columns and any layout per file works.  No line reaches the driver.
     """
     lines = read_numbered_lines(spark, path)
-    header_lines = lines.where(F.col("line_number") == 1).select("file_path", "line").collect()
-    width = max((len(parse_header(r["line"])) for r in header_lines), default=0)
-    fields = _schema([f"f{i}" for i in range(width)])
-    headers = lines.where(F.col("line_number") == 1).select(
-        "file_path", as_array_of(F.from_csv("line", fields, CSV_OPTIONS), width).alias("_names")
-    )
+    headers = lines.where(F.col("line_number") == 1).select("file_path", csv_fields("line").alias("_names"))
     data = lines.where(F.col("line_number") > 1).withColumn("row", F.col("line_number") - 1)
     if keep is not None:
         data = data.where(keep)
-    parsed = data.select(
-        "file_path", "source_file", "row", as_array_of(F.from_csv("line", fields, CSV_OPTIONS), width).alias("_values")
-    )
+    parsed = data.select("file_path", "source_file", "row", csv_fields("line").alias("_values"))
     return (
         parsed.join(headers, "file_path")
         .select("source_file", "row", F.explode(F.arrays_zip("_names", "_values")).alias("c"))
@@ -108,6 +105,15 @@ def read_wide_rows(spark: SparkSession, path: str | list[str], keep: F.Column |
     )
 
 
-def as_array_of(struct_col: F.Column, width: int) -> F.Column:
-    """The ``width`` string fields ``f0..`` of a parsed CSV struct, as an array."""
-    return F.array(*[struct_col.getField(f"f{i}") for i in range(width)])
+def csv_fields(line: str) -> F.Column:
+    """The fields of a CSV line as an array of any length; empty fields are null.
+
+    Splits as ``from_csv`` does, but needs no schema, whose cost in planning would grow with the number of columns.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(CSV_FIELD), F.lit(1))
+
+    def content(field: F.Column) -> F.Column:
+        inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.rlike(QUOTED_FIELD), inner).otherwise(field), F.lit(""))
+
+    return F.transform(fields, content)
