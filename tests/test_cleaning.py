@@ -126,3 +126,21 @@ def test_econ_and_white_share(spark, counties):
     )
     out = sorted((r.state, r.county, r.year, r.white) for r in c.white_share_by_year(survey, counties).collect())
     assert out == [("QA", "Alder", 2012, 61.5), ("QA", "Birch", 2018, None)]
+
+
+def test_rollup_shuffles_each_large_table_once(spark):
+    counties = spark.createDataFrame([(1, "QA", "Elm County")], "county_id int, state string, county_name string")
+    registry = spark.createDataFrame([(2012, 1, "QA", "Elm"), (2012, 1, "QA", "ELM "), (2012, 2, "QA", "Elm")], "report_year int, plant_code int, state string, county string")
+    crosswalk = spark.createDataFrame([(2012, 1, "A"), (2012, 1, "B"), (2012, 1, "A")], "report_year int, plant_code int, plant_name string")
+    filings = spark.createDataFrame([(2012, "A", "1"), (2012, "A", "2"), (2012, None, "5")], "report_year int, plant_name string, co2_emissions_metric_tons string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rollup = c.plant_emissions_rollup(counties, registry, crosswalk, filings)
+        plan = rollup._jdf.queryExecution().executedPlan().toString()
+        found = {r.year: r.emissions for r in rollup.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found[2012] == 2 * (3 + 3) + 5 and found[2013] is None
+    by_code = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "plant_code" in line.split("hashpartitioning(")[1]]
+    assert len(by_code) == 2  # the registry, and the sums over the crosswalk
