@@ -60,9 +60,14 @@ def unmatched_emission_filings(emission_reports: DataFrame, plant_crosswalk: Dat
 
 def crosswalk_name_conflicts(plant_crosswalk: DataFrame) -> DataFrame:
     """Crosswalk (year, name) groups with more than one row, with their distinct codes."""
+    group = ["report_year", "plant_name"]
+    # Few rows repeat: summed up before they are dealt out, a task would hold nearly all rows of its input at once.
+    dealt = plant_crosswalk.select(*group, "plant_code").repartition(*group, "plant_code")
     return (
-        plant_crosswalk.groupBy("report_year", "plant_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("plant_code").alias("codes"))
+        dealt.groupBy(*group, "plant_code")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(*group)
+        .agg(F.sum("rows").alias("rows"), F.count("plant_code").alias("codes"))
         .where(F.col("rows") > 1)
     )
 

@@ -61,3 +61,13 @@ def test_facility_matrix_rejects_cells_with_several_filings(spark):
     assert spark.read.parquet(folder).count() == 4
     with pytest.raises(ValueError, match="several filings"):
         quality.facility_year_matrix(filings, new_work_folder(spark, "matrix-test"), fail=True)
+
+
+def test_crosswalk_rows_are_dealt_out_before_they_are_counted(spark):
+    rows = [(2010, "A", 1), (2010, "A", 1), (2010, "A", 2), (2010, "B", 3), (2011, "A", 1), (2011, None, 4), (2011, None, 5)]
+    crosswalk = spark.createDataFrame(rows, "report_year int, plant_name string, plant_code long")
+    found = quality.crosswalk_name_conflicts(crosswalk)
+    assert {tuple(r) for r in found.collect()} == {(2010, "A", 3, 2), (2011, None, 2, 2)}
+    # The plan lists its steps from the last to the first.
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
