@@ -152,39 +152,44 @@ class Aligner:
 def _align_blocks(sent):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents (doc_id, text), each batch a block: their figures and pieces of text, then what the pieces hold."""
-        names = [field.split()[0] for field in BLOCK_SCHEMA.split(",")]
         for number, batch in enumerate(batches):
-            aligner, numbers, held, rows = sent.value, {}, [], []
-            block = (TaskContext.get().partitionId() << 32) + number
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                parts = BETWEEN_WORDS.split(f" {text}") if text else []
-                found = [aligner.part(p) for p in parts]
-                if not parts or () in found:
-                    rows.append((block, doc_id, 0, 0, 0, 0, "", np.empty(0, np.int32)))
-                    continue
-                places = np.empty(len(parts), np.int32)
-                for i, part in enumerate(parts):
-                    places[i] = place = numbers.setdefault(part, len(held))
-                    if place == len(held):
-                        held.append(found[i][4])
-                n_a, n_b, n_groups, n_links, _, texts = zip(*found, strict=True)
-                groups = hashlib.sha256(";".join(texts).encode()).hexdigest()
-                rows.append((block, doc_id, sum(n_a), sum(n_b), sum(n_groups), sum(n_links), groups, places))
-            if not rows:
-                continue
-            occurrences = np.bincount(np.concatenate([r[7] for r in rows]), minlength=len(held))
-            sizes = np.array([len(x) // 8 for x in held], np.int64)
-            pairs, place = np.unique(np.frombuffer(b"".join(held), np.int64), return_inverse=True)
-            times = np.bincount(place, np.repeat(occurrences, sizes), len(pairs)).astype(np.int64)
-            of_parts = (place.astype(np.int32), np.cumsum(sizes).astype(np.int32), pairs, times)
-            columns = [[*column, None] for column in zip(*rows, strict=True)] + [[None] * len(rows) + [x] for x in of_parts]
-            columns[0][-1] = block
-            kinds = [pa.int64()] * 6 + [pa.string()] + [pa.list_(pa.int32())] * 3 + [pa.list_(pa.int64())] * 2
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+            # In a call of its own: nothing of a block is held while the next one is worked on.
+            yield from _align_block(sent.value, batch, (TaskContext.get().partitionId() << 32) + number)
 
     return align
 
 
+def _align_block(aligner: Aligner, batch: pa.RecordBatch, block: int) -> list[pa.RecordBatch]:
+    names = [field.split()[0] for field in BLOCK_SCHEMA.split(",")]
+    numbers, held, rows = {}, [], []
+    # Texts are taken from the batch one at a time, as a copy of all would double its size.
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), (t.as_py() for t in batch["text"]), strict=True):
+        parts = BETWEEN_WORDS.split(f" {text}") if text else []
+        found = [aligner.part(p) for p in parts]
+        if not parts or () in found:
+            rows.append((block, doc_id, 0, 0, 0, 0, "", np.empty(0, np.int32)))
+            continue
+        places = np.empty(len(parts), np.int32)
+        for i, part in enumerate(parts):
+            places[i] = place = numbers.setdefault(part, len(held))
+            if place == len(held):
+                held.append(found[i][4])
+        n_a, n_b, n_groups, n_links, _, texts = zip(*found, strict=True)
+        groups = hashlib.sha256(";".join(texts).encode()).hexdigest()
+        rows.append((block, doc_id, sum(n_a), sum(n_b), sum(n_groups), sum(n_links), groups, places))
+    if not rows:
+        return []
+    occurrences = np.bincount(np.concatenate([r[7] for r in rows]), minlength=len(held))
+    sizes = np.array([len(x) // 8 for x in held], np.int64)
+    pairs, place = np.unique(np.frombuffer(b"".join(held), np.int64), return_inverse=True)
+    times = np.bincount(place, np.repeat(occurrences, sizes), len(pairs)).astype(np.int64)
+    of_parts = (place.astype(np.int32), np.cumsum(sizes).astype(np.int32), pairs, times)
+    columns = [[*column, None] for column in zip(*rows, strict=True)] + [[None] * len(rows) + [x] for x in of_parts]
+    columns[0][-1] = block
+    kinds = [pa.int64()] * 6 + [pa.string()] + [pa.list_(pa.int32())] * 3 + [pa.list_(pa.int64())] * 2
+    return [pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)]
+
+
 def _score_block(docs: pa.Table, held: pa.Table) -> pa.Table:
     """Documents of one block with the corpus-wide counts of their links."""
     totals, best, links, ends = (np.array(held[c][0].as_py(), np.int64) for c in ("totals", "best", "part_links", "part_ends"))

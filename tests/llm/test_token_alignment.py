@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from panelforge.llm import token_alignment
 from panelforge.llm.bpe_tokens import VOCABULARY, byte_letters
-from panelforge.llm.token_alignment import PIECES, TokenAlignment, shared_cuts
+from panelforge.llm.token_alignment import PIECES, Aligner, TokenAlignment, shared_cuts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 #: Made up for the test: odd blanks, texts that one vocabulary changes, strings of added tokens, long words.
@@ -69,3 +73,22 @@ def test_figures_equal_brute_force(spark):
     assert alignment.figures(docs.where("text is null")).count() == 1
     groups = {r.doc_id: r.groups for r in docs.where("doc_id between 1 and 40").select("doc_id", alignment.groups("text").alias("groups")).collect()}
     assert [len(g.a) for g in groups[1]].count(1) > 5 and groups[18] == [] and groups[19] is None and groups[11] is None
+
+
+def test_a_block_is_let_go_before_the_next_one(monkeypatch):
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(f"{FOLDER}/{VOCABULARY}", encoding="utf-8") as a, open(f"{FOLDER}/{PIECES}", "rb") as b:
+        sent = SimpleNamespace(value=Aligner(a.read(), b.read()))
+    held = []
+
+    def blocks():
+        for size in (1, 500, 1):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.record_batch({"doc_id": list(range(size)), "text": ["the cat sat on the mat " * 200] * size})
+
+    tracemalloc.start()
+    try:
+        assert sum(block.num_rows for block in token_alignment._align_blocks(sent)(blocks())) == 505
+    finally:
+        tracemalloc.stop()
+    assert held[2] - held[1] < 500_000
