@@ -34,6 +34,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Words, and moves of the automaton, that a worker remembers at most; longer words than LONG_WORD are not remembered.
 REMEMBERED = 300_000
 LONG_WORD = 64
+#: Labels are looked up by their first PREFIX bytes; SHORT are the lengths of those that have fewer.
+PREFIX = 4
+SHORT = tuple(range(1, PREFIX))
 
 
 #: Classes of the characters that WORDS can tell apart: Latin letters, digits and other numerals, and blanks.
@@ -75,10 +78,13 @@ class Automaton:
         for time, merge in enumerate(model["merges"]):
             u, v = merge if isinstance(merge, list) else merge.split(" ")
             self._add_gadget(time, ids[u], ids[v], ids[u + v])
-        #: Length of the longest label by its first three bytes.
-        self.reach: dict[bytes, int] = {}
+        #: Lengths of the labels that may follow where a text goes on with these PREFIX bytes, the longest last.
+        reach: dict[bytes, set[int]] = {}
         for label in self.arcs:
-            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 1))
+            if len(label) >= PREFIX:
+                start = label[:PREFIX]
+                reach.setdefault(start, {n for n in SHORT if start[:n] in self.arcs}).add(len(label))
+        self.reach = {start: tuple(sorted(lengths)) for start, lengths in reach.items()}
         self._prepare()
 
     def _prepare(self) -> None:
@@ -124,17 +130,21 @@ class Automaton:
     def path(self, word: bytes) -> list[int]:
         """The tokens of the only path whose labels spell ``word``.
 
-        Longer arcs are tried first.  Only one path leads to any place in the word, so a place from which
-        none goes on is never tried again, and the time is in proportion to the word's length.
+        Longer arcs are tried first, of lengths that labels with this beginning have.  Only one path leads to any place
+        in the word, so a place from which none goes on is never tried again, and the time is in proportion to the word's length.
         """
         arcs, reach, moves, end = self.arcs, self.reach, self.moves, len(word)
-        tokens, widths, dead, place, state = [], [], set(), 0, None
-        width = reach.get(word[:3], 2)
+        tokens, tried, dead, place, state = [], [], set(), 0, None
+        lengths = reach.get(word[:PREFIX], SHORT)
+        left = len(lengths)
         while place < end:
-            width = min(width, end - place)
-            while width:
-                token = arcs.get(word[place : place + width])
-                if token is not None and place + width not in dead:
+            while left:
+                left -= 1
+                to = place + lengths[left]
+                if to > end:
+                    continue
+                token = arcs.get(word[place:to])
+                if token is not None and to not in dead:
                     if state is None:
                         break
                     move = moves.get((state, token))
@@ -142,19 +152,17 @@ class Automaton:
                         move = moves[state, token] = self.has_arc(state, token)
                     if move:
                         break
-                width -= 1
-            if width:
-                tokens.append(token)
-                widths.append(width)
-                place += width
-                width = reach.get(word[place : place + 3], 2)
             else:
                 dead.add(place)
                 tokens.pop()
-                width = widths.pop()
-                place -= width
-                width -= 1
-            state = tokens[-1] if tokens else None
+                place, lengths, left = tried.pop()
+                state = tokens[-1] if tokens else None
+                continue
+            tokens.append(token)
+            tried.append((place, lengths, left))
+            place, state = to, token
+            lengths = reach.get(word[place : place + PREFIX], SHORT)
+            left = len(lengths)
         return tokens
 
     def _split(self, text: str) -> Iterable[str]:

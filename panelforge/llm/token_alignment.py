@@ -19,10 +19,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ PIECES = "piece_bpe_32k.model"
 #: Pieces of text that a worker remembers at most; those longer than LONG are not remembered.
 REMEMBERED = 400_000
 LONG = 64
+#: Pieces of text that are aligned at once.
+AT_ONCE = 2_000
 #: Between a word and the blank before the next one.  A blank at the very end stays with its word.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= [\s\S])")
 
@@ -80,6 +82,9 @@ class Aligner:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("Pieces that reach over a blank between words are not supported")
         self.b_labels = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = list(map(len, self.a.labels)), list(map(len, self.b_labels))
+        #: Each id as text, of A and then of B, followed by the sign within a group and by that at the end of its side.
+        self.written = [b"%d%c" % (i, sign) for labels, end in ((self.a.labels, b"|"), (self.b_labels, b";")) for i in range(len(labels)) for sign in (b",", end)]
         self.known: dict[str, tuple] = {}
         self.older: dict[str, tuple] = {}
 
@@ -90,63 +95,78 @@ class Aligner:
         self.a, self.piece_model = state
         self._prepare()
 
+    def _tokens(self, parts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Ids of A and of B for each of ``parts``, which begin with a blank; None where either vocabulary changes the bytes."""
+        spelt_a, spelt_b, found = self.a.labels.__getitem__, self.b_labels.__getitem__, []
+        for part, ids_b in zip(parts, self.b.encode([p[1:] for p in parts], num_threads=1), strict=True):
+            ids_a = self.a.encode(part, added=False).tolist()
+            same = b"".join(map(spelt_a, ids_a)) == b"".join(map(spelt_b, ids_b)) == part.encode()
+            found.append((ids_a, ids_b) if same else None)
+        return found
+
+    def _ends(self, ids_a: list[int], ids_b: list[int]) -> tuple[list[int], list[int]]:
+        return list(accumulate(map(self.sizes_a.__getitem__, ids_a))), list(accumulate(map(self.sizes_b.__getitem__, ids_b)))
+
     def groups(self, part: str) -> list[tuple[list[int], list[int]]] | None:
         """Groups of ids of ``part``, which begins with a blank; None if either vocabulary changes its bytes."""
-        ids_a, ids_b = self.a.encode(part, added=False).tolist(), self.b.encode(part[1:], num_threads=1)
-        spelt_a, spelt_b = [self.a.labels[i] for i in ids_a], [self.b_labels[i] for i in ids_b]
-        if not b"".join(spelt_a) == b"".join(spelt_b) == part.encode():
+        found = self._tokens([part])[0]
+        if found is None:
             return None
-        out, i, j = [], 0, 0
-        for k, m in shared_cuts(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b)))):
+        (ids_a, ids_b), out, i, j = found, [], 0, 0
+        for k, m in shared_cuts(*self._ends(ids_a, ids_b)):
             out.append((ids_a[i : k + 1], ids_b[j : m + 1]))
             i, j = k + 1, m + 1
         return out
 
-    def _links(self, a: list[int], b: list[int]) -> Iterator[int]:
-        """A number for each two tokens of a group that overlap: id of A times size of B, plus id of B."""
-        i = j = 0
-        size, end_a, end_b = len(self.b_labels), len(self.a.labels[a[0]]), len(self.b_labels[b[0]])
-        while True:
-            yield a[i] * size + b[j]
-            if end_a == end_b:
-                return
-            if end_a < end_b:
-                i += 1
-                end_a += len(self.a.labels[a[i]])
-            else:
-                j += 1
-                end_b += len(self.b_labels[b[j]])
-
-    def part(self, part: str) -> tuple:
-        """(tokens of A, of B, groups, links, links as bytes, groups as text) of a piece of text; empty if a vocabulary changes it.
+    def parts(self, parts: list[str]) -> list[tuple]:
+        """What ``_aligned`` finds for each of the pieces of text ``parts``, all different.
 
         Short pieces are remembered; when there are too many, those go that were not used since the last time.
         """
-        found = self.known.get(part)
-        if found is None:
-            found = self.older.get(part)
-            if found is None:
-                found = self._aligned(self.groups(part))
-            if len(part) <= LONG:
-                if len(self.known) >= REMEMBERED:
-                    self.older, self.known = self.known, {}
-                self.known[part] = found
-        return found
+        out = []
+        for start in range(0, len(parts), AT_ONCE):
+            found = {p: self.known.get(p) or self.older.get(p) for p in parts[start : start + AT_ONCE]}
+            new = [p for p, x in found.items() if not x]
+            found.update(zip(new, self._aligned(new), strict=True))
+            if len(self.known) >= REMEMBERED:
+                self.older, self.known = self.known, {}
+            self.known.update((p, x) for p, x in found.items() if len(p) <= LONG)
+            out += found.values()
+        return out
 
-    def _aligned(self, groups: list[tuple[list[int], list[int]]] | None) -> tuple:
-        if groups is None:
-            return ()
-        links, texts, n_a, n_b, size = array("q"), [], 0, 0, len(self.b_labels)
-        for a, b in groups:
-            n_a += len(a)
-            n_b += len(b)
-            if len(a) == len(b) == 1:
-                links.append(a[0] * size + b[0])
-                texts.append(f"{a[0]}|{b[0]}")
-            else:
-                links.extend(self._links(a, b))
-                texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-        return n_a, n_b, len(groups), len(links), links.tobytes(), ";".join(texts)
+    def _aligned(self, parts: list[str]) -> list[tuple]:
+        """(tokens of A, of B, groups, links as bytes, groups as text) of each piece of text; empty if a vocabulary changes it.
+
+        A link is a number: id of A times size of B, plus id of B.  The pieces are aligned as one text, which is cut between them.
+        """
+        tokens = self._tokens(parts)
+        kept = [x for x in tokens if x]
+        if not kept:
+            return [()] * len(parts)
+        ids_a, ids_b = ([i for x in kept for i in x[side]] for side in (0, 1))
+        ends = self._ends(ids_a, ids_b)
+        cuts = np.array(shared_cuts(*ends)) + 1
+        ids_a, ids_b, ends_a, ends_b = map(np.array, (ids_a, ids_b, *ends))
+        # Two tokens overlap in the bytes before each place where either ends.
+        places = np.union1d(ends_a, ends_b)
+        links = ids_a[np.searchsorted(ends_a, places)] * len(self.b_labels) + ids_b[np.searchsorted(ends_b, places)]
+        # Written down, each group has its tokens of A before those of B, and another sign after the last one of either.
+        sizes = np.diff(cuts, axis=0, prepend=0)
+        written = np.empty(len(ids_a) + len(ids_b), np.int64)
+        last_a, last_b = (np.isin(np.arange(len(ids)), cuts[:, side] - 1) for side, ids in ((0, ids_a), (1, ids_b)))
+        written[np.arange(len(ids_a)) + np.repeat(cuts[:, 1] - sizes[:, 1], sizes[:, 0])] = 2 * ids_a + last_a
+        written[np.arange(len(ids_b)) + np.repeat(cuts[:, 0], sizes[:, 1])] = 2 * (ids_b + len(self.a.labels)) + last_b
+        texts = list(map(self.written.__getitem__, written.tolist()))
+        n_a, n_b = (np.array([len(x[side]) for x in kept]) for side in (0, 1))
+        to_a = np.cumsum(n_a)
+        to_text, to_group = to_a + np.cumsum(n_b), np.searchsorted(cuts[:, 0], to_a, "right")
+        to_link, links = 8 * np.searchsorted(places, ends_a[to_a - 1], "right"), links.tobytes()
+        found, text, link = [], 0, 0
+        for a, b, groups, text_end, link_end in zip(*(x.tolist() for x in (n_a, n_b, np.diff(to_group, prepend=0), to_text, to_link)), strict=True):
+            found.append((a, b, groups, links[link:link_end], b"".join(texts[text:text_end])))
+            text, link = text_end, link_end
+        aligned = iter(found)
+        return [next(aligned) if x else () for x in tokens]
 
 
 def _align_blocks(sent):
@@ -161,27 +181,27 @@ def _align_blocks(sent):
 
 def _align_block(aligner: Aligner, batch: pa.RecordBatch, block: int) -> list[pa.RecordBatch]:
     names = [field.split()[0] for field in BLOCK_SCHEMA.split(",")]
-    numbers, held, rows = {}, [], []
+    # Each different piece of text gets a number when it is first met.
+    numbers = defaultdict(count().__next__)
     # Texts are taken from the batch one at a time, as a copy of all would double its size.
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), (t.as_py() for t in batch["text"]), strict=True):
-        parts = BETWEEN_WORDS.split(f" {text}") if text else []
-        found = [aligner.part(p) for p in parts]
-        if not parts or () in found:
-            rows.append((block, doc_id, 0, 0, 0, 0, "", np.empty(0, np.int32)))
-            continue
-        places = np.empty(len(parts), np.int32)
-        for i, part in enumerate(parts):
-            places[i] = place = numbers.setdefault(part, len(held))
-            if place == len(held):
-                held.append(found[i][4])
-        n_a, n_b, n_groups, n_links, _, texts = zip(*found, strict=True)
-        groups = hashlib.sha256(";".join(texts).encode()).hexdigest()
-        rows.append((block, doc_id, sum(n_a), sum(n_b), sum(n_groups), sum(n_links), groups, places))
-    if not rows:
+    texts = (BETWEEN_WORDS.split(f" {t}") if t else [] for t in (t.as_py() for t in batch["text"]))
+    places = [np.fromiter(map(numbers.__getitem__, parts), np.int32, len(parts)) for parts in texts]
+    if not places:
         return []
+    held = aligner.parts(list(numbers))
+    figures = np.array([(*x[:3], len(x[3]) // 8, 0) if x else (0, 0, 0, 0, 1) for x in held], np.int64).reshape(-1, 5)
+    written, rows = [x[4] if x else b"" for x in held], []
+    for doc_id, of_doc in zip(batch["doc_id"].to_pylist(), places, strict=True):
+        *found, changed = figures[of_doc].sum(axis=0).tolist()
+        if changed or not len(of_doc):
+            rows.append((block, doc_id, 0, 0, 0, 0, "", np.empty(0, np.int32)))
+        else:
+            # Without the sign after the last group.
+            groups = hashlib.sha256(b"".join(map(written.__getitem__, of_doc.tolist()))[:-1]).hexdigest()
+            rows.append((block, doc_id, *found, groups, of_doc))
     occurrences = np.bincount(np.concatenate([r[7] for r in rows]), minlength=len(held))
-    sizes = np.array([len(x) // 8 for x in held], np.int64)
-    pairs, place = np.unique(np.frombuffer(b"".join(held), np.int64), return_inverse=True)
+    sizes = figures[:, 3]
+    pairs, place = np.unique(np.frombuffer(b"".join([x[3] for x in held if x]), np.int64), return_inverse=True)
     times = np.bincount(place, np.repeat(occurrences, sizes), len(pairs)).astype(np.int64)
     of_parts = (place.astype(np.int32), np.cumsum(sizes).astype(np.int32), pairs, times)
     columns = [[*column, None] for column in zip(*rows, strict=True)] + [[None] * len(rows) + [x] for x in of_parts]

@@ -92,3 +92,16 @@ def test_a_block_is_let_go_before_the_next_one(monkeypatch):
     finally:
         tracemalloc.stop()
     assert held[2] - held[1] < 500_000
+
+
+def test_new_pieces_of_text_are_aligned_together(monkeypatch):
+    with open(f"{FOLDER}/{VOCABULARY}", encoding="utf-8") as a, open(f"{FOLDER}/{PIECES}", "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    calls = []
+    monkeypatch.setattr(token_alignment, "shared_cuts", lambda a, b: calls.append(len(a)) or shared_cuts(a, b))
+    words = [f"word{i}" for i in range(500)]
+    blocks = [pa.record_batch({"doc_id": [1, 2], "text": [" ".join(words), " ".join(reversed(words))]})] * 2
+    rows = [token_alignment._align_block(aligner, block, 0)[0].to_pylist() for block in blocks]
+    # One call for all different words, and none for those that are remembered.
+    assert len(calls) == 1 and rows[0] == rows[1]
+    assert rows[0][0]["n_groups"] == rows[0][1]["n_groups"] >= 500
