@@ -77,7 +77,7 @@ def merge_late_filings(spark: SparkSession, t: SourceTables, cutoff: str, store:
     if not years:
         return stored
     current = c.plant_emissions_rollup(
-        t.county_list, t.plant_registry, t.plant_crosswalk, t.emission_reports.where(F.col("report_year").isin(years))
+        t.county_list, *[df.where(F.col("report_year").isin(years)) for df in (t.plant_registry, t.plant_crosswalk, t.emission_reports)]
     )
     fresh = current.where(F.col("year").isin(years)).select("state", name_key("county").alias("ckey"), "year", F.col("emissions").alias("_new"))
     emissions = F.when(F.col("year").isin(years), F.coalesce(F.col("_new"), F.lit(0.0))).otherwise(F.col("emissions"))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import cleaning
-from panelforge.sources.tables import read_table
-from panelforge.streaming import emissions
+from panelforge.plans.panel import PANEL_SCHEMA
+from panelforge.sources.tables import SourceTables, read_table
+from panelforge.streaming import emissions, refresh
 
 
 def test_a_batch_writes_only_the_years_it_touches(spark, data_dir, tmp_path):
@@ -59,3 +60,16 @@ def test_late_filings_do_not_shuffle_the_links_of_their_year(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
     assert found == {("c0", 2011): 11.0, ("c1", 2011): 1.0, ("c2", 2011): 1.0, ("c0", 2012): 1010.0, ("c1", 2012): 1000.0, ("c2", 2012): 1000.0}
+
+
+def test_late_filings_only_need_the_plants_of_their_years(spark, data_dir, tmp_path, monkeypatch):
+    seen = []
+
+    def rollup(counties, *tables):
+        seen.extend({r[0] for r in df.select("report_year").distinct().collect()} for df in tables)
+        return cleaning.county_year_grid(counties).withColumn("emissions", F.lit(1.0))
+
+    monkeypatch.setattr(refresh.c, "plant_emissions_rollup", rollup)
+    refresh.write_version(spark, spark.createDataFrame([], PANEL_SCHEMA), str(tmp_path))
+    refresh.merge_late_filings(spark, SourceTables(spark, str(data_dir / "sf0.001")), "2021-01-01 00:00:00", str(tmp_path))
+    assert len(seen) == 3 and seen[0] == seen[1] == seen[2] and 0 < len(seen[0]) < 11
