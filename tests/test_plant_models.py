@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from panelforge.plans.cleaning import plant_counties
+from panelforge.plans.cleaning import plant_counties, plant_year_emissions
 from panelforge.plans.plant_models import plant_panel, plant_tariff_effect, with_size
 
 
@@ -44,3 +44,17 @@ def test_sizes_come_from_the_first_year(spark):
     rows = [(1, 2010, 9.0), (1, 2011, 900.0), (2, 2010, None), (2, 2011, 0.5), (3, 2012, 1.0)]
     found = with_size(spark.createDataFrame(rows, "plant_code long, year int, emissions double")).collect()
     assert {r.plant_code: r.size for r in found} == {1: 3, 2: -1, 3: 0} and len(found) == 5
+
+
+def test_counties_join_emissions_without_another_shuffle(spark):
+    registry = spark.createDataFrame([(2010, 1, "C1", "QA")], "report_year int, plant_code long, county string, state string")
+    counties = plant_counties(spark.createDataFrame([("QA", "C1 County")], "state string, county_name string"), registry)
+    crosswalk = spark.createDataFrame([(2010, "P", 1)], "report_year int, plant_name string, plant_code long")
+    filings = spark.createDataFrame([(2010, "P", "5")], "report_year int, plant_name string, co2_emissions_metric_tons string")
+    emissions = plant_year_emissions(registry, crosswalk, filings).withColumnRenamed("report_year", "year")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (emissions, counties, emissions.join(counties, ["plant_code", "year"]))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles[2] == shuffles[0] + shuffles[1]
