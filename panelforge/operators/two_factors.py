@@ -6,6 +6,9 @@ the graph that joins the levels of one factor with those of the other that they
 solve it for all columns at once: each round sends the search direction along the graph's edges and back, two joins
 and two sums whose size depends on the pairs of levels, not on the rows.
 
+Where the second factor has some hundred levels at most, these effects come from one small system instead
+(``absorb_few_levels``), which takes two passes over the rows.
+
 Dummies of both factors have as many redundant columns as that graph has connected parts, which gives the rank of
 the design (``count_parts``).
 """
@@ -17,17 +20,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelforge.operators import distributions as dist
 from panelforge.operators.linalg import ordered_solve
 from panelforge.operators.moments import cross_moments
 from panelforge.operators.panel import all_present
 from panelforge.operators.regression import purge_fixed_effects
-from panelforge.session import ensure_checkpoint_dir
+from panelforge.session import ensure_checkpoint_dir, stored
 
-#: Up to so many levels, the second factor is expanded to dummies, which needs one pass.
+#: Up to so many levels of the second factor, their effects are solved for at once, if no level of the first has more than MOST_TOGETHER rows.
+SOLVED_LEVELS = 500
+MOST_TOGETHER = 100
+#: Otherwise, up to so many levels, the second factor is expanded to dummies, which needs one pass.
 FEW_LEVELS = 40
 #: A column is absorbed once what the effects still explain of it is below this share of its size.
 TOLERANCE = 1e-11
@@ -101,6 +109,44 @@ def absorb_two_factors(df: DataFrame, columns: Sequence[str], first: Sequence[st
     return keyed.join(of_first, "_i").join(state.select("_j", *x), "_j").select(*[residual.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
+def absorb_few_levels(df: DataFrame, columns: Sequence[str], first: Sequence[str], second: Sequence[str]) -> tuple[DataFrame, int]:
+    """As ``absorb_two_factors``, for a second factor with few levels; also returns what ``count_parts`` does.
+
+    The effects of the second factor solve a system with a row for each of its levels, whose entries say how often two
+    levels occur with the same level of the first.  Each of those may have few rows only, as every row is paired with all of them.
+    """
+    spark, m = df.sparkSession, range(len(columns))
+    means = df.agg(*[F.avg(F.col(c).cast("double")) for c in columns]).first()
+    levels = df.select(*second).distinct().collect()
+    keys, size = df.select(*second).schema, len(levels)
+    together = Window.partitionBy(*first)
+
+    def with_levels(values: np.ndarray, names: Sequence[str], kind: T.DataType) -> DataFrame:
+        """``df`` with centred columns ``_v``, and the ``values`` of each row's second level."""
+        schema = T.StructType([*keys.fields, *[T.StructField(name, kind) for name in names]])
+        table = spark.createDataFrame([(*level, *row) for level, row in zip(levels, values.tolist(), strict=True)], schema)
+        centred = df.withColumns({f"_v{c}": F.col(columns[c]).cast("double") - F.lit(means[c] or 0.0) for c in m})
+        return centred.join(F.broadcast(table), list(second))
+
+    rows = with_levels(np.arange(size)[:, None], ["_j"], T.IntegerType())
+    left = rows.select("_j", F.sort_array(F.collect_list("_j").over(together)).alias("_all"), *[(F.col(f"_v{c}") - F.avg(f"_v{c}").over(together)).alias(f"_d{c}") for c in m])
+    alike = left.groupBy("_j", "_all").agg(F.count("*").alias("_n"), *[F.sum(f"_d{c}").alias(f"_d{c}") for c in m])
+    pairs = alike.select("*", F.size("_all").alias("_size"), F.explode("_all").alias("_k")).groupBy("_j", "_k")
+    shared, right = np.zeros((size, size)), np.zeros((size, len(columns)))
+    for j, k, n, *sums in pairs.agg(*[F.sum(F.col(x) / F.col("_size")) for x in ("_n", *[f"_d{c}" for c in m])]).collect():
+        shared[j, k] = n
+        right[j] += sums
+    part, before = np.arange(size), None
+    while before is None or (part != before).any():
+        before, part = part, np.where(shared > 0, part, size).min(axis=1, initial=size)
+    counts = shared.sum(axis=1)
+    scale = 1 / np.sqrt(counts)[:, None]
+    effects = scale * np.linalg.lstsq(scale * (np.diag(counts) - shared) * scale.T, scale * right, rcond=1e-12)[0]
+    rest = with_levels(effects, [f"_x{c}" for c in m], T.DoubleType()).withColumns({f"_v{c}": F.col(f"_v{c}") - F.col(f"_x{c}") for c in m})
+    residual = {columns[c]: F.col(f"_v{c}") - F.avg(f"_v{c}").over(together) for c in m}
+    return rest.select(*[residual.get(c, F.col(c)).alias(c) for c in df.columns]), len(set(part.tolist()))
+
+
 @dataclass(frozen=True)
 class Slope:
     """One term of a fit; all but its name is None where the effects or earlier terms explain it."""
@@ -116,32 +162,38 @@ class TwoFactorFit:
     n: int
     k: int
     clusters: int
+    firsts: int
     slopes: list[Slope]
 
 
 def fit_two_factors(df: DataFrame, response: str, regressors: Sequence[str], first: Sequence[str], second: Sequence[str], cluster: Sequence[str]) -> TwoFactorFit:
     """``response`` on ``regressors`` and both factors, with errors clustered by ``cluster``, on the complete rows.
 
-    Repeated rows count as often as they occur.  The rank ``k`` counts the effects of both factors.
+    Repeated rows count as often as they occur.  The rank ``k`` counts the effects of both factors, ``firsts`` the levels of the first.
     """
     ensure_checkpoint_dir(df.sparkSession)
     names = [response, *regressors]
     keys = dict.fromkeys([*first, *second, *cluster])
     rows = df.where(all_present([*names, *keys])).select(*[F.col(c).alias(f"key_{c}") for c in keys], *[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(names)])
-    rows = rows.checkpoint()
+    rows = stored(rows, "two-factor-rows")
     first, second, cluster = ([f"key_{c}" for c in part] for part in (first, second, cluster))
     columns = [f"_c{i}" for i in range(len(names))]
-    raw = rows.agg(F.count("*"), F.count_distinct(F.struct(*first)), F.count_distinct(F.struct(*second)), F.count_distinct(F.struct(*cluster)), *[F.var_pop(c) * F.count(c) for c in columns]).first()
-    n, levels_1, levels_2, clusters = raw[:4]
+    raw = rows.agg(F.count("*"), F.count_distinct(F.struct(*second)), F.count_distinct(F.struct(*cluster)), *[F.var_pop(c) * F.count(c) for c in columns]).first()
+    n, levels_2, clusters = raw[:3]
     nothing = [Slope(x, None, None, None) for x in regressors]
     if not n:
-        return TwoFactorFit(0, 0, 0, nothing)
-    few = levels_2 <= FEW_LEVELS and len(second) == 1
-    within = purge_fixed_effects(rows, columns, first, second[0]) if few else absorb_two_factors(rows, columns, first, second)
-    within = within.checkpoint()
-    effects = levels_1 + levels_2 - count_parts(rows.select(F.struct(*first).alias("i"), F.struct(*second).alias("j")).distinct(), "i", "j")
+        return TwoFactorFit(0, 0, 0, 0, nothing)
+    levels_1, most = rows.groupBy(*first).count().agg(F.count("*"), F.max("count")).first()
+    if levels_2 <= SOLVED_LEVELS and most <= MOST_TOGETHER:
+        within, parts = absorb_few_levels(rows, columns, first, second)
+    else:
+        few = levels_2 <= FEW_LEVELS and len(second) == 1
+        within = purge_fixed_effects(rows, columns, first, second[0]) if few else absorb_two_factors(rows, columns, first, second)
+        parts = count_parts(rows.select(F.struct(*first).alias("i"), F.struct(*second).alias("j")).distinct(), "i", "j")
+    within = within.select(*cluster, *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    effects = levels_1 + levels_2 - parts
     g = cross_moments(within, columns)[()][0]
-    explained = np.diag(g) <= 1e-14 * np.array(raw[4:], float)
+    explained = np.diag(g) <= 1e-14 * np.array(raw[3:], float)
     explained[0] = False
     g[explained], g[:, explained] = 0.0, 0.0
     solved = ordered_solve(g[1:, 1:], g[1:, 0])
@@ -152,11 +204,12 @@ def fit_two_factors(df: DataFrame, response: str, regressors: Sequence[str], fir
         meat = cross_moments(scores, [f"_g{j}" for j in solved.kept])[()][0]
         variance = np.diag(solved.inverse @ meat @ solved.inverse) * clusters / (clusters - 1) * (n - 1) / (n - k)
         errors = dict(zip(solved.kept, np.sqrt(np.maximum(variance, 0.0)).tolist(), strict=True))
+    within.unpersist()
     slopes = nothing
     for j, estimate in zip(solved.kept, solved.coefficients.tolist(), strict=True):
         error = errors.get(j)
         slopes[j] = Slope(regressors[j], estimate, error, dist.t_two_sided(estimate / error, n - k) if error else None)
-    return TwoFactorFit(n, k, clusters, slopes)
+    return TwoFactorFit(n, k, clusters, levels_1, slopes)
 
 
 def _weighted(weights: np.ndarray, columns: Sequence[str]) -> Column:

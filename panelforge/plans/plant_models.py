@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators.two_factors import fit_two_factors
 from panelforge.plans.analysis import EQ1
 from panelforge.plans.cleaning import plant_counties, plant_year_emissions
 from panelforge.plans.panel import panel_from_folder
-from panelforge.session import ensure_checkpoint_dir
 from panelforge.sources.tables import SourceTables
 
 COUNTY = ("state", "county")
@@ -36,23 +35,21 @@ def plant_panel(plant_years: DataFrame, counties: DataFrame, panel: DataFrame, m
 def plant_tariff_effect(plants: DataFrame, second: Sequence[str] = ("year",), measures: Sequence[str] = EQ1.regressors) -> DataFrame:
     """Emissions on ``measures`` with plant effects and those of ``second``, one row per term; errors clustered by county."""
     fit = fit_two_factors(plants, "emissions", measures, ["plant_code"], second, COUNTY)
-    used = plants.dropna(subset=["emissions", *measures]).select("plant_code").distinct().count()
-    rows = [(s.term, fit.n, used, s.estimate, s.std_error, s.p_value) for s in fit.slopes]
+    rows = [(s.term, fit.n, fit.firsts, s.estimate, s.std_error, s.p_value) for s in fit.slopes]
     return plants.sparkSession.createDataFrame(rows, "term string, n bigint, plants bigint, estimate double, std_error double, p_value double")
 
 
 def with_size(plants: DataFrame) -> DataFrame:
     """``plants`` with ``size``: how often their emissions in the first year they have any figure for can be halved before 1 is left."""
-    first = plants.where("emissions is not null").groupBy("plant_code").agg(F.min_by("emissions", F.struct("year", "emissions")).alias("_first"))
+    first = F.min(F.when(F.col("emissions").isNotNull(), F.struct("year", "emissions"))).over(Window.partitionBy("plant_code"))["emissions"]
     size = F.when(F.col("_first") >= 1, F.floor(F.log2("_first"))).otherwise(-1).cast("int")
-    return plants.join(first, "plant_code").withColumn("size", size).drop("_first")
+    return plants.withColumn("_first", first).where("plant_code is not null and _first is not null").withColumn("size", size).drop("_first")
 
 
 def _plants(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     t = SourceTables(spark, folder)
     emissions = plant_year_emissions(t.plant_registry, t.plant_crosswalk, t.emission_reports)
-    return plant_panel(emissions, plant_counties(t.county_list, t.plant_registry), panel_from_folder(spark, folder)).checkpoint()
+    return plant_panel(emissions, plant_counties(t.county_list, t.plant_registry), panel_from_folder(spark, folder))
 
 
 def run_plant_level_tariff_effect(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.operators.two_factors import absorb_two_factors, count_parts, fit_two_factors
+from panelforge.operators.two_factors import absorb_few_levels, absorb_two_factors, count_parts, fit_two_factors
 
 
 def panel(levels_1: int, levels_2: int, rows: int, seed: int = 1):
@@ -71,3 +71,13 @@ def test_connected_parts(spark):
     edges = spark.createDataFrame(chain + [(1000, 1000), (1001, 1000), (2000, 2000)], "a long, b long")
     assert count_parts(edges, "a", "b") == 3
     assert count_parts(edges.limit(0), "a", "b") == 0
+
+
+def test_few_levels_take_two_passes_over_the_rows(spark):
+    """Residuals equal those found in rounds, from a plan that shuffles the rows once."""
+    data = panel(400, 60, 2500, seed=5)
+    rows = frame(spark, data)
+    within, parts = absorb_few_levels(rows, ["y", "x2"], ["i"], ["j"])
+    assert parts == 2 and within._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found, expected = (sorted(map(tuple, df.select("i", "j", "x1", "y", "x2").collect())) for df in (within, absorb_two_factors(rows, ["y", "x2"], ["i"], ["j"])))
+    np.testing.assert_allclose(found, expected, atol=1e-5)
